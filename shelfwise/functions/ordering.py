@@ -33,17 +33,6 @@ def descending_band(value: Column) -> Column:
             .when(v < 0, neg).otherwise(F.lit(_NEGATIVE_BAND * 2))).cast("bigint")
 
 
-def ascending_band(value: Column) -> Column:
-    """Chunk key, ascending in the order of a non-negative integer ``value``.
-
-    Ids 0..2^k fall into about 16 chunks per doubling, so no chunk holds more
-    than about 1/32 of a dense id range; NULL comes first."""
-    v = value.cast("double")
-    return (F.when(v.isNull(), F.lit(-1))
-            .when(v <= 0, F.lit(0))
-            .otherwise(F.floor(F.log2(v + 1) * BANDS_PER_OCTAVE) + 1)).cast("bigint")
-
-
 def _with_offsets(df: DataFrame, chunk: Column, measure: Column, order: list[Column],
                   out: str) -> DataFrame:
     d = df.withColumn("_chunk", chunk).withColumn("_measure", measure)
@@ -72,3 +61,45 @@ def global_row_number(df: DataFrame, order: list[Column], chunk: Column,
     """Add ``out`` = 1-based position of the row in ``order`` over the whole
     frame. ``order`` must be a total order and ``chunk`` non-decreasing along it."""
     return _with_offsets(df, chunk, F.lit(1).cast("bigint"), order, out)
+
+
+def with_linear_band(df: DataFrame, value: Column, out: str, buckets: int = 1024) -> DataFrame:
+    """Add chunk key ``out``: ``value`` (a number or timestamp) cut into
+    ``buckets`` equal-width ranges between its minimum and maximum.
+
+    Suits keys spread over a range, such as ids, change sequence numbers and
+    timestamps; the min / max come from a one-row aggregate."""
+    v = F.unix_micros(value) if _is_timestamp(df, value) else value
+    d = df.withColumn("_band_value", v.cast("double"))
+    stats = d.agg(F.min("_band_value").alias("_lo"), F.max("_band_value").alias("_hi"))
+    width = F.greatest((F.col("_hi") - F.col("_lo") + 1) / F.lit(float(buckets)), F.lit(1.0))
+    return (d.crossJoin(F.broadcast(stats))
+            .withColumn(out, F.coalesce(F.floor((F.col("_band_value") - F.col("_lo")) / width), F.lit(-1)).cast("bigint"))
+            .drop("_band_value", "_lo", "_hi"))
+
+
+def _is_timestamp(df: DataFrame, value: Column) -> bool:
+    try:
+        dtype = df.select(value).schema.fields[0].dataType.simpleString()
+    except Exception:
+        return False
+    return dtype.startswith("timestamp")
+
+
+def chunked_lag(df: DataFrame, key: str, order: str, value: str, out: str) -> DataFrame:
+    """Add ``out`` = ``value`` of the previous row of the same ``key`` in
+    ``order`` (NULL for the key's first row), like ``lag`` over a window
+    partitioned by ``key``, without sending all rows of a hot key to one task.
+
+    Rows are windowed per (key, range of ``order``); the first row of a range
+    takes the last value of the key's previous non-empty range, found from one
+    row per (key, range). ``order`` must be unique within a key."""
+    d = with_linear_band(df, F.col(order), "_band")
+    local = Window.partitionBy(key, "_band").orderBy(order)
+    d = d.withColumn("_lag", F.lag(value).over(local)).withColumn("_pos", F.row_number().over(local))
+    last = d.groupBy(key, "_band").agg(F.max_by(F.col(value), F.col(order)).alias("_last"))
+    # One row per key and range: a key has at most 1,024 ranges.
+    prev = last.select(key, "_band", F.lag("_last").over(Window.partitionBy(key).orderBy("_band")).alias("_prev"))
+    return (d.join(prev, [key, "_band"], "left")
+            .withColumn(out, F.when(F.col("_pos") == 1, F.col("_prev")).otherwise(F.col("_lag")))
+            .drop("_band", "_lag", "_pos", "_prev"))
