@@ -113,3 +113,17 @@ def run_alert_read_marking(spark: SparkSession, root: str, out_root: str) -> str
     marked = alerts.mark_alerts_read(read_table(spark, root, "stock_alerts"), requests)
     marked.write.mode("errorifexists").parquet(f"{out_root}/stock_alerts.parquet")
     return f"{out_root}/stock_alerts.parquet"
+
+
+def low_stock_monitor(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Run the low-stock streaming job over all stock changes available under
+    ``root`` and return the final count."""
+    from shelfwise.session import new_work_dir
+    from shelfwise.streaming.low_stock import current_low_stock, start_low_stock_monitor
+
+    work = work or new_work_dir(spark, "low-stock")
+    products = read_table(spark, root, "catalog_products")
+    query = start_low_stock_monitor(spark, f"{root.rstrip('/')}/stock_updates*.parquet", products,
+                                    f"{work}/state", f"{work}/checkpoint", {"availableNow": True})
+    query.awaitTermination()
+    return current_low_stock(spark, f"{work}/state", products)
