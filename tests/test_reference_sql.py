@@ -1,0 +1,25 @@
+"""Every job that has a SQL statement returns the same rows as DuckDB running
+that statement over the same tables."""
+
+import pytest
+
+from shelfwise.plans import dashboard, imports, maintenance, reference_sql, reference_sql_names, storefront
+from tests.compare import assert_same_rows, duck
+
+MODULES = [dashboard, storefront, maintenance, imports]
+
+
+def job(name):
+    for module in MODULES:
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise LookupError(name)
+
+
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_job_matches_sql(spark, data_dir, name):
+    root = f"{data_dir}/sf0.01"
+    result = job(name)(spark, root)
+    rows = result.collect()
+    expected = duck(root).execute(reference_sql(name)).fetchall()
+    assert_same_rows(rows, expected, result.columns, rel=1e-7, abs_=1e-7)
