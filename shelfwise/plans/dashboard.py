@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog, classify, forecast, kpis, reports, restock, trends
+from shelfwise.operators.facts import product_day
 from shelfwise.sources.tables import read_table
 
 # Anchor date of the anchored reports: the last day of the sales history.
@@ -205,8 +206,12 @@ def top_product_forecasts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def restock_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    """Restocking quantity, priority and reason for short products."""
-    return restock.restock_recommendations(_products(spark, root), _sales(spark, root))
+    """Restocking quantity, priority and reason for short products.
+
+    The classes, supply and forecasts all derive from one product-day
+    aggregate of the sale lines, so the sale lines are scanned and shuffled
+    once and the plan reuses that exchange."""
+    return restock.restock_recommendations(_products(spark, root), product_day(_sales(spark, root)))
 
 
 def dashboard_restock_head(spark: SparkSession, root: str) -> DataFrame:

@@ -81,3 +81,23 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
         _products(spark, root), read_table(spark, root, "product_categories"),
         read_table(spark, root, "supply_partners"), read_table(spark, root, "sale_records"),
         read_table(spark, root, "stock_alerts"))
+
+
+def product_creation_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Creation requests that were rejected, with the reason
+    (missing_fields or sku_taken)."""
+    _, rejected = maintenance.create_products(_products(spark, root), read_table(spark, root, "catalog_requests"))
+    return rejected
+
+
+def product_patch_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Edit patches that were rejected, with the reason (not_found,
+    no_fields or null_required)."""
+    _, rejected = maintenance.patch_products(_products(spark, root), read_table(spark, root, "product_patches"))
+    return rejected
+
+
+def unknown_deactivations(spark: SparkSession, root: str) -> DataFrame:
+    """Deactivation requests naming products that are not in the catalog."""
+    _, unknown = maintenance.deactivate_products(_products(spark, root), _deactivation_ids(spark, root))
+    return unknown

@@ -9,6 +9,8 @@ Dates are written as ISO ``yyyy-MM-dd``; NULL fields are kept as null."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,12 +50,22 @@ class MissingResults(LookupError):
     """No complete saved result set holds the requested section."""
 
 
-def write_results(spark: SparkSession, sections: dict[str, DataFrame], root: str) -> str:
+def write_results(spark: SparkSession, sections: dict[str, DataFrame], root: str, parallel: int = 4) -> str:
     """Write every section as JSON into a new result set under ``root`` and
-    mark the set complete; return its folder."""
+    mark the set complete; return its folder.
+
+    Sections are independent jobs, so up to ``parallel`` of them are
+    submitted at once and share the cluster; the marker is written only
+    after every section has been written."""
     target = next_version_root(spark, root)
-    for name, df in sections.items():
+
+    def write(item):
+        name, df = item
         df.write.mode("errorifexists").options(**JSON_OPTIONS).json(f"{target}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for _ in pool.map(write, sections.items()):
+            pass
     fs, p = _fs(spark, f"{target}/{MARKER}")
     fs.create(p, False).close()
     return target

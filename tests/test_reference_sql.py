@@ -1,6 +1,8 @@
 """Every job that has a SQL statement returns the same rows as DuckDB running
 that statement over the same tables."""
 
+import os
+
 import pytest
 
 from shelfwise.plans import dashboard, imports, maintenance, reference_sql, reference_sql_names, storefront
@@ -16,9 +18,12 @@ def job(name):
     raise LookupError(name)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", reference_sql_names())
-def test_job_matches_sql(spark, data_dir, name):
-    root = f"{data_dir}/sf0.01"
+def test_job_matches_sql(spark, data_dir, folder, name):
+    root = f"{data_dir}/{folder}"
+    if not os.path.isdir(root):
+        pytest.skip(f"no {folder} tables")
     result = job(name)(spark, root)
     rows = result.collect()
     expected = duck(root).execute(reference_sql(name)).fetchall()
