@@ -8,10 +8,11 @@ inserts a product with its id and SKU.
 Whether a row inserts depends on earlier inserts only through shared ids and
 SKUs, so the decisions are made in rounds: a row is decided once every
 earlier row sharing its id or SKU is decided, and then it inserts exactly
-when none of those inserted. Rows decided in one round never share an id or
-SKU, so each round is a few joins and per-key minimums over the undecided
-rows. The number of rounds is the longest chain of rows linked by shared
-keys, usually one; each round's state is checkpointed.
+when none of those inserted; a row sharing a key with an earlier insert is
+ruled out at once. Each round is a few joins and per-key minimums over the
+undecided rows, and rounds are few (usually one or two). Each round's state
+is written as a table in the shared work folder, which cuts the lineage and
+the size estimates that would otherwise compound from round to round.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import leading_decimal, leading_integer, money
 from shelfwise.operators.ingest import UPLOAD_ORDER, _numbered
-from shelfwise.session import checkpoint_root
+from shelfwise.session import new_work_dir
 
 INTEGER = r"^[+-]?\d+$"
 
@@ -46,29 +47,47 @@ def seed_rows(uploads: DataFrame) -> DataFrame:
     return _numbered(rows, "ord")
 
 
+def _materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as a table in the shared work folder and read it back,
+    cutting both the lineage and the growing size estimates of a loop."""
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def _decide_inserts(candidates: DataFrame) -> DataFrame:
-    """(ord, id, k) of the candidate rows that insert a product."""
+    """(ord, id, k) of the candidate rows that insert a product.
+
+    Each round first rules out every undecided row that shares an id or SKU
+    with an earlier inserted row, then lets each row that is the earliest
+    undecided one of both its id and its SKU insert."""
     spark = candidates.sparkSession
-    checkpoint_root(spark)
-    state = candidates.select("ord", "id", "k", F.lit(None).cast("boolean").alias("ins")).checkpoint(eager=True)
+    work = new_work_dir(spark, "seed-rounds")
+    state = _materialize(candidates.select("ord", "id", "k", F.lit(None).cast("boolean").alias("ins")),
+                         f"{work}/round-0")
+    round_no = 0
     while True:
         undecided = state.filter(F.col("ins").isNull())
         if undecided.isEmpty():
             break
-        first_id = undecided.groupBy("id").agg(F.min("ord").alias("_fi"))
-        first_k = undecided.groupBy("k").agg(F.min("ord").alias("_fk"))
-        ready = (undecided.join(first_id, "id").join(first_k, "k")
-                 .filter((F.col("ord") == F.col("_fi")) & (F.col("ord") == F.col("_fk")))
-                 .select("ord", "id", "k"))
+        round_no += 1
         inserted = state.filter(F.col("ins"))
-        blocked = (ready.join(inserted.select("id").distinct(), "id", "left_semi").select("ord")
-                   .unionByName(ready.join(inserted.select("k").distinct(), "k", "left_semi").select("ord"))
-                   .distinct().withColumn("_blocked", F.lit(True)))
-        decided = ready.join(blocked, "ord", "left").select(
-            "ord", F.col("_blocked").isNull().alias("_new"))
-        state = (state.join(decided, "ord", "left")
-                 .select("ord", "id", "k", F.coalesce("ins", "_new").alias("ins"))
-                 .checkpoint(eager=True))
+        by_id = inserted.groupBy("id").agg(F.min("ord").alias("_ins_id"))
+        by_k = inserted.groupBy("k").agg(F.min("ord").alias("_ins_k"))
+        checked = (undecided.join(by_id, "id", "left").join(by_k, "k", "left")
+                   .withColumn("_blocked", F.coalesce(F.col("_ins_id") < F.col("ord"), F.lit(False))
+                               | F.coalesce(F.col("_ins_k") < F.col("ord"), F.lit(False))))
+        open_rows = checked.filter(~F.col("_blocked"))
+        first_id = open_rows.groupBy("id").agg(F.min("ord").alias("_fi"))
+        first_k = open_rows.groupBy("k").agg(F.min("ord").alias("_fk"))
+        ready = (open_rows.join(first_id, "id").join(first_k, "k")
+                 .filter((F.col("ord") == F.col("_fi")) & (F.col("ord") == F.col("_fk")))
+                 .select("ord", F.lit(True).alias("_ready")))
+        decided = (checked.join(ready, "ord", "left")
+                   .select("ord", F.when(F.col("_blocked"), F.lit(False))
+                           .when(F.col("_ready"), F.lit(True)).alias("_new")))
+        state = _materialize(state.join(decided, "ord", "left")
+                             .select("ord", "id", "k", F.coalesce("ins", "_new").alias("ins")),
+                             f"{work}/round-{round_no}")
     return state.filter(F.col("ins")).select("ord", "id", "k")
 
 
