@@ -139,6 +139,22 @@ def forecast_summary(sales: DataFrame, horizon_days: int = 30, min_days: int = 1
     return rows.select(F.col("product_id").cast("bigint"), *_summary_columns(horizon_days))
 
 
+def forecast_totals(sales: DataFrame, horizon_days: int = 30, min_days: int = 14,
+                    products: DataFrame | None = None) -> DataFrame:
+    """(product_id, total_forecast_qty) of every fitted product: the sum of
+    its unrounded daily forecasts over the horizon, rounded (halves to even).
+    ``products`` restricts the fit to those products."""
+    if horizon_days < 1:
+        raise ValueError("horizon_days must be at least 1")
+    daily = product_day(sales)
+    if products is not None:
+        daily = daily.join(products.select("product_id"), "product_id", "left_semi")
+    days = F.sequence(F.lit(1), F.lit(horizon_days))
+    total = F.aggregate(F.transform(days, lambda i: _p(i)), F.lit(0.0), lambda acc, v: acc + v)
+    return fit_demand_model(daily, min_days).select(
+        "product_id", F.rint(total).cast("bigint").alias("total_forecast_qty"))
+
+
 def top_product_forecasts(sales: DataFrame, k: int = 5, horizon_days: int = 30) -> DataFrame:
     """Forecast summaries of the ``k`` highest-revenue product ids (ties by id),
     catalog membership not checked. Only those products are fitted."""

@@ -161,32 +161,31 @@ def deactivate_products(products: DataFrame, product_ids: DataFrame) -> tuple[Da
     return updated, unknown
 
 
-def _count_row(df: DataFrame, table: str, column: str, rule: str, violated: Column) -> DataFrame:
-    return df.agg(F.count_if(violated).cast("bigint").alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule"),
-        "violations")
+def _rows_from_counts(one_row: DataFrame, table: str, rules: list[tuple[str, str, str]]) -> DataFrame:
+    """Turn a one-row frame of counts (one column per rule) into one row per
+    rule: (table_name, column_name, rule, violations)."""
+    entries = [F.struct(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), F.lit(rule).alias("rule"),
+                        F.col(alias).cast("bigint").alias("violations")) for col, rule, alias in rules]
+    return one_row.select(F.explode(F.array(*entries)).alias("r")).select("r.*")
 
 
-def _unique_row(df: DataFrame, table: str, column: str, text: bool) -> DataFrame:
-    key = folded_rtrim(F.col(column)) if text else F.col(column)
-    counts = df.filter(F.col(column).isNotNull()).groupBy(key.alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0))
-                      .cast("bigint").alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit("unique").alias("rule"),
-        "violations")
+def _allowed(column: str, values: list[str]) -> Column:
+    ok = F.lit(False)
+    for v in values:
+        ok = ok | (folded_rtrim(F.col(column)) == F.lit(v))
+    return F.col(column).isNotNull() & ~ok
 
 
-def _enum_row(df: DataFrame, table: str, column: str, values: list[str]) -> DataFrame:
-    allowed = F.lit(False)
-    for v in values:
-        allowed = allowed | (folded_rtrim(F.col(column)) == F.lit(v))
-    return _count_row(df, table, column, "enum", F.col(column).isNotNull() & ~allowed)
+def _repeated_rows(df: DataFrame, column: str, text: bool) -> DataFrame:
+    """One-row count of the rows whose value occurs more than once."""
+    key = folded_rtrim(F.col(column)) if text else F.col(column)
+    counts = df.filter(F.col(column).isNotNull()).groupBy(key.alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("v"))
 
 
-def _fk_row(df: DataFrame, table: str, column: str, parent: DataFrame) -> DataFrame:
-    keys = parent.select(F.col("id").alias(column)).distinct()
-    orphans = df.filter(F.col(column).isNotNull()).select(column).join(keys, column, "left_anti")
-    return _count_row(orphans, table, column, "foreign_key", F.lit(True))
+def _flag_known(df: DataFrame, column: str, parent: DataFrame, flag: str) -> DataFrame:
+    keys = parent.select(F.col("id").alias(column)).distinct().withColumn(flag, F.lit(True))
+    return df.join(keys, column, "left")
 
 
 def check_constraints(products: DataFrame, categories: DataFrame, suppliers: DataFrame,
@@ -194,26 +193,43 @@ def check_constraints(products: DataFrame, categories: DataFrame, suppliers: Dat
     """Rows breaking the stored schema's not-null, unique, enumeration and
     foreign-key rules, one row per rule (zeros included). Text compares
     ignore case, accents and trailing spaces; NULL passes every rule but
-    not-null. For a unique rule every row of a repeated value counts."""
-    rows = [
-        _count_row(products, "catalog_products", c, "not_null", F.col(c).isNull())
-        for c in ("sku", "name", "unit_price", "cost_price")
-    ] + [
-        _unique_row(products, "catalog_products", "id", False),
-        _unique_row(products, "catalog_products", "sku", True),
-        _enum_row(products, "catalog_products", "abc_class", ABC_CLASSES),
-        _enum_row(products, "catalog_products", "stock_classification", STOCK_CLASSES),
-        _fk_row(products, "catalog_products", "category_id", categories),
-        _fk_row(products, "catalog_products", "supplier_id", suppliers),
-        _unique_row(categories, "product_categories", "name", True),
-        _unique_row(sales, "sale_records", "invoice_no", True),
-        _enum_row(sales, "sale_records", "customer_type", CUSTOMER_TYPES),
-        _fk_row(sales, "sale_records", "product_id", products),
-        _enum_row(alerts, "stock_alerts", "alert_type", ALERT_TYPES),
-        _enum_row(alerts, "stock_alerts", "severity", SEVERITIES),
-        _fk_row(alerts, "stock_alerts", "product_id", products),
+    not-null. For a unique rule every row of a repeated value counts.
+
+    Each table is scanned once for its row-level rules (foreign keys as left
+    joins to the distinct parent keys), plus one grouping per unique rule."""
+    p = _flag_known(_flag_known(products, "category_id", categories, "_cat_ok"), "supplier_id", suppliers, "_sup_ok")
+    product_counts = p.agg(
+        *[F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for c in ("sku", "name", "unit_price", "cost_price")],
+        F.count_if(_allowed("abc_class", ABC_CLASSES)).alias("enum_abc"),
+        F.count_if(_allowed("stock_classification", STOCK_CLASSES)).alias("enum_stock"),
+        F.count_if(F.col("category_id").isNotNull() & F.col("_cat_ok").isNull()).alias("fk_cat"),
+        F.count_if(F.col("supplier_id").isNotNull() & F.col("_sup_ok").isNull()).alias("fk_sup"))
+    s = _flag_known(sales.select("product_id", "customer_type"), "product_id", products, "_known")
+    sales_counts = s.agg(F.count_if(_allowed("customer_type", CUSTOMER_TYPES)).alias("enum_ctype"),
+                         F.count_if(F.col("product_id").isNotNull() & F.col("_known").isNull()).alias("fk_product"))
+    a = _flag_known(alerts.select("product_id", "alert_type", "severity"), "product_id", products, "_known")
+    alert_counts = a.agg(F.count_if(_allowed("alert_type", ALERT_TYPES)).alias("enum_type"),
+                         F.count_if(_allowed("severity", SEVERITIES)).alias("enum_severity"),
+                         F.count_if(F.col("product_id").isNotNull() & F.col("_known").isNull()).alias("fk_product"))
+    unique = lambda df, table, column, text: _rows_from_counts(_repeated_rows(df, column, text), table,
+                                                               [(column, "unique", "v")])
+    parts = [
+        _rows_from_counts(product_counts, "catalog_products",
+                          [(c, "not_null", f"nn_{c}") for c in ("sku", "name", "unit_price", "cost_price")]),
+        unique(products, "catalog_products", "id", False),
+        unique(products, "catalog_products", "sku", True),
+        _rows_from_counts(product_counts, "catalog_products",
+                          [("abc_class", "enum", "enum_abc"), ("stock_classification", "enum", "enum_stock"),
+                           ("category_id", "foreign_key", "fk_cat"), ("supplier_id", "foreign_key", "fk_sup")]),
+        unique(categories, "product_categories", "name", True),
+        unique(sales, "sale_records", "invoice_no", True),
+        _rows_from_counts(sales_counts, "sale_records",
+                          [("customer_type", "enum", "enum_ctype"), ("product_id", "foreign_key", "fk_product")]),
+        _rows_from_counts(alert_counts, "stock_alerts",
+                          [("alert_type", "enum", "enum_type"), ("severity", "enum", "enum_severity"),
+                           ("product_id", "foreign_key", "fk_product")]),
     ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.classify import abc_analysis, days_of_supply, stock_velocity_classes
-from shelfwise.operators.forecast import forecast_summary
+from shelfwise.operators.forecast import forecast_totals
 from shelfwise.operators.reports import ordered_slice
 
 PRIORITY_ORDER = ["HIGH", "MEDIUM", "LOW"]
@@ -27,7 +27,7 @@ def restock_recommendations(products: DataFrame, sales: DataFrame, horizon_days:
     velocity = stock_velocity_classes(sales).select(F.col("product_id").alias("id"),
                                                     F.col("stock_classification").alias("stock_class"))
     wanted = dos.select(F.col("id").alias("product_id"))
-    forecast = forecast_summary(sales, horizon_days, products=wanted).select(
+    forecast = forecast_totals(sales, horizon_days, products=wanted).select(
         F.col("product_id").alias("id"), "total_forecast_qty")
     rows = (dos.join(abc, "id", "left").join(velocity, "id", "left").join(forecast, "id", "left"))
     qty = F.coalesce(F.col("total_forecast_qty"), F.lit(default_forecast)).cast("bigint")
