@@ -26,11 +26,18 @@ def facts(sales: DataFrame) -> DataFrame:
         F.lit(1).cast("bigint").alias("sale_count"))
 
 
+DAY_GRAIN_COLUMNS = ["product_id", "sale_date", "units", "revenue", "sale_count"]
+
+
 def product_day(sales: DataFrame) -> DataFrame:
     """Units, revenue and sale lines per product and selling day.
 
     Every sale line counts, repeats included. The partial aggregation before
-    the shuffle keeps a heavily sold product from overloading one task."""
+    the shuffle keeps a heavily sold product from overloading one task. A
+    frame that already has exactly the product-day columns is returned as it
+    is (it is taken to be this aggregate, for example a saved copy of it)."""
+    if sales.columns == DAY_GRAIN_COLUMNS:
+        return sales
     return (facts(sales)
             .groupBy("product_id", "sale_date")
             .agg(F.sum("units").cast("bigint").alias("units"),
