@@ -29,3 +29,8 @@ def first_nonempty(*cols: Column) -> Column:
 def contains_folded(col: Column, needle: str) -> Column:
     """Literal substring test ignoring case and accents (no wildcards)."""
     return folded(col).contains(F.lit(needle))
+
+
+def sku_key(col: Column) -> Column:
+    """SKU comparison key: case-insensitive, trailing spaces ignored."""
+    return F.collate(col, "UTF8_LCASE_RTRIM")

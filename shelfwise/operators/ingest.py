@@ -12,13 +12,14 @@ row number.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import USD_TO_INR, leading_decimal, leading_integer, money
 from shelfwise.functions.ordering import global_row_number, with_linear_band
-from shelfwise.functions.text import first_nonempty, folded_rtrim
+from shelfwise.functions.text import first_nonempty, folded_rtrim, sku_key
 from shelfwise.operators.classify import abc_analysis, stock_velocity_classes
 from shelfwise.schemas import CUSTOMER_TYPES
 
@@ -27,11 +28,6 @@ UPLOAD_ORDER = ["uploaded_at", "upload_batch", "row_no"]
 DEFAULT_UPLOAD_DATE = dt.date(2024, 12, 31)
 
 
-def _sku_key(c: Column) -> Column:
-    """SKU comparison key: case-insensitive, trailing spaces ignored."""
-    return F.collate(c, "UTF8_LCASE_RTRIM")
-
-
 def _has(raw: DataFrame, name: str) -> Column:
     return F.col(name) if name in raw.columns else F.lit(None).cast("string")
 
@@ -68,7 +64,8 @@ def normalize_sales_upload(raw: DataFrame, default_date: dt.date = DEFAULT_UPLOA
     date_text = _pick(raw, "sale_date", "date")
     sale_date = F.when(date_text.isNull(), F.lit(default_date)).otherwise(F.try_to_date(F.trim(date_text), "yyyy-MM-dd"))
     is_usd = F.coalesce(_has(raw, "currency") == "USD", F.lit(False))
-    guessed = (~is_usd & (amount < usd_below)) if usd_below is not None else F.lit(False)
+    guessed = (~is_usd & (amount < F.lit(Decimal(str(usd_below))))) if usd_below is not None else F.lit(False)
+    rate = F.lit(Decimal(str(rate)))
     invoice = F.coalesce(_pick(raw, "invoice_no"), F.concat_ws("-", F.col("upload_batch"), F.col("row_no").cast("string")))
     return raw.select(
         *UPLOAD_ORDER, invoice.alias("invoice_no"), _pick(raw, "sku").alias("sku"),
@@ -150,9 +147,9 @@ def product_upload_outcomes(uploads: DataFrame, products: DataFrame, rate: float
     catalog id, in upload order."""
     price = _number_or(_pick(uploads, "unit_price", "price"), 0, leading_decimal)
     is_usd = F.coalesce(_has(uploads, "currency") == "USD", F.lit(False))
-    price_inr = F.when(is_usd, price * rate).otherwise(price)
+    price_inr = F.when(is_usd, price * F.lit(Decimal(str(rate)))).otherwise(price)
     cost_text = _pick(uploads, "cost_price", "cost")
-    cost = F.when(cost_text.isNull(), price_inr * F.lit(0.6)).otherwise(leading_decimal(cost_text))
+    cost = F.when(cost_text.isNull(), price_inr * F.lit(Decimal("0.6"))).otherwise(leading_decimal(cost_text))
     rows = uploads.select(
         *UPLOAD_ORDER,
         F.coalesce(_pick(uploads, "sku"), F.concat_ws("-", F.col("upload_batch"), F.col("row_no").cast("string"))).alias("sku"),
@@ -162,8 +159,8 @@ def product_upload_outcomes(uploads: DataFrame, products: DataFrame, rate: float
         _number_or(_pick(uploads, "reorder_level"), 10, leading_integer).try_cast("int").alias("reorder_level"))
     valid = (F.col("unit_price").isNotNull() & F.col("cost_price").isNotNull()
              & F.col("quantity_in_stock").isNotNull() & F.col("reorder_level").isNotNull())
-    rows = rows.withColumn("_valid", valid).withColumn("_key", _sku_key(F.col("sku")))
-    taken = products.select(_sku_key(F.col("sku")).alias("_key")).distinct()
+    rows = rows.withColumn("_valid", valid).withColumn("_key", sku_key(F.col("sku")))
+    taken = products.select(sku_key(F.col("sku")).alias("_key")).distinct()
     fresh = rows.filter("_valid").join(taken, "_key", "left_anti")
     winners = (fresh.groupBy("_key").agg(F.min(F.struct(*UPLOAD_ORDER)).alias("_w"))
                .select(F.col("_w.upload_batch").alias("upload_batch"), F.col("_w.row_no").alias("row_no"),

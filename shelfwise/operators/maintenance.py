@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.ordering import chunked_lag, global_row_number, with_linear_band
-from shelfwise.functions.text import folded_rtrim
+from shelfwise.functions.text import folded_rtrim, sku_key
 from shelfwise.schemas import ABC_CLASSES, ALERT_TYPES, CUSTOMER_TYPES, SEVERITIES, STOCK_CLASSES
 
 # Product fields an edit may set.
@@ -37,14 +37,14 @@ def create_products(products: DataFrame, requests: DataFrame) -> tuple[DataFrame
 
     Requests apply in (requested_at, request_id) order. A request missing its
     SKU or name, or with a NULL or 0 price, is rejected as ``missing_fields``;
-    one whose SKU (ignoring case, accents and trailing spaces) is in the
+    one whose SKU (ignoring case and trailing spaces) is in the
     catalog or was taken by an earlier accepted request as ``sku_taken``.
     Accepted requests get ids after the greatest catalog id, in order."""
     reqs = requests.filter(F.col("action") == "create_product")
     missing = (_blank_or_zero(F.col("sku"), False) | _blank_or_zero(F.col("name"), False)
                | _blank_or_zero(F.col("unit_price"), True) | _blank_or_zero(F.col("cost_price"), True))
-    valid = reqs.filter(~missing).withColumn("_sku_key", folded_rtrim(F.col("sku")))
-    catalog_skus = products.select(folded_rtrim(F.col("sku")).alias("_sku_key")).distinct()
+    valid = reqs.filter(~missing).withColumn("_sku_key", sku_key(F.col("sku")))
+    catalog_skus = products.select(sku_key(F.col("sku")).alias("_sku_key")).distinct()
     fresh = valid.join(catalog_skus, "_sku_key", "left_anti")
     # First request per SKU wins; a partial min per key keeps a popular SKU off one task.
     winners = (fresh.groupBy("_sku_key")
