@@ -5,10 +5,10 @@ import os
 
 import pytest
 
-from shelfwise.plans import dashboard, imports, maintenance, reference_sql, reference_sql_names, storefront
+from shelfwise.plans import dashboard, imports, maintenance, reference_sql, reference_sql_names, refresh, storefront
 from tests.compare import assert_same_rows, duck
 
-MODULES = [dashboard, storefront, maintenance, imports]
+MODULES = [dashboard, storefront, maintenance, imports, refresh]
 
 
 def job(name):
