@@ -65,3 +65,29 @@ def test_saved_json_keeps_nulls_and_iso_dates(spark, scratch):
     df.write.options(**results.JSON_OPTIONS).json(f"{scratch}/j")
     text = "".join(open(os.path.join(f"{scratch}/j", f)).read() for f in os.listdir(f"{scratch}/j") if f.startswith("part-"))
     assert '"sale_date":"2024-03-01"' in text and '"units":null' in text
+
+
+def test_raw_till_csv_runs_through_to_saved_results(spark, scratch):
+    from shelfwise.operators import cleaning
+    from shelfwise.plans.refresh import refresh_results
+    from shelfwise.sources.files import read_products_csv, read_raw_csv, read_sales_csv, write_clean_tables
+    # A made-up raw till export with the original header spellings.
+    header = "Invoice ID,Branch,City,Customer type,Gender,Product line,Unit price,Quantity,Tax 5%,Total,Date,Time,Payment,cogs,gross margin percentage,gross income,Rating"
+    lines = [header]
+    for i in range(40):
+        day = 1 + i % 28
+        lines.append(f"T{i},A,Yangon,Member,Female,{'Food' if i % 3 else 'Tools'},{10 + i % 5},{1 + i % 4},1,20,{day}/3/2019,10:00,Cash,1,4.7,1,7")
+    lines.append(lines[5])
+    lines.append("T99,A,Yangon,Member,Female,Food,abc,x,1,20,1/27/2019,10:00,Cash,1,4.7,1,7")
+    os.makedirs(f"{scratch}/raw")
+    with open(f"{scratch}/raw/till.csv", "w") as f:
+        f.write("\n".join(lines) + "\n")
+    raw = read_raw_csv(spark, f"{scratch}/raw")
+    sales, products = cleaning.clean_till_export(raw)
+    assert sales.count() == 40 and products.count() == 2
+    sales_path, products_path = write_clean_tables(sales, products, f"{scratch}/clean")
+    counts = {r.section: r.rows for r in refresh_results(spark, read_products_csv(spark, products_path),
+                                                          read_sales_csv(spark, sales_path), f"{scratch}/results").collect()}
+    assert counts["kpis"] == 1 and counts["abc_analysis"] == 2 and counts["monthly_trend"] == 1
+    assert set(counts) == {"kpis", "abc_analysis", "stock_classification", "days_of_supply", "daily_trend",
+                           "weekly_trend", "monthly_trend", "restock_recommendations", "forecasts", "category_revenue"}
