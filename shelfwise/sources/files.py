@@ -16,7 +16,9 @@ from shelfwise.schemas import CLEAN_PRODUCTS_CSV, CLEAN_SALES_CSV
 # CSV dialect of the files this library writes and reads: values quoted with
 # '"', a quote inside a value doubled, ISO dates.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd",
-               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+               # Spark's writer trims values by default; spaces are data here.
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # Defaults of stored product and sales columns that a file may leave out.
 PRODUCT_DEFAULTS = {"quantity_in_stock": 0, "reorder_level": 10, "reorder_quantity": 50,

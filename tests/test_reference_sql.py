@@ -5,10 +5,11 @@ import os
 
 import pytest
 
-from shelfwise.plans import dashboard, imports, maintenance, reference_sql, reference_sql_names, refresh, storefront
+from shelfwise.plans import (dashboard, exports, imports, maintenance, reference_sql, reference_sql_names, refresh,
+                             storefront)
 from tests.compare import assert_same_rows, duck
 
-MODULES = [dashboard, storefront, maintenance, imports, refresh]
+MODULES = [dashboard, storefront, maintenance, imports, refresh, exports]
 
 
 def job(name):
