@@ -54,14 +54,12 @@ def _materialize(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
-def _decide_inserts(candidates: DataFrame) -> DataFrame:
+def _decide_inserts(candidates: DataFrame, work: str) -> DataFrame:
     """(ord, id, k) of the candidate rows that insert a product.
 
     Each round first rules out every undecided row that shares an id or SKU
     with an earlier inserted row, then lets each row that is the earliest
     undecided one of both its id and its SKU insert."""
-    spark = candidates.sparkSession
-    work = new_work_dir(spark, "seed-rounds")
     state = _materialize(candidates.select("ord", "id", "k", F.lit(None).cast("boolean").alias("ins")),
                          f"{work}/round-0")
     round_no = 0
@@ -94,12 +92,14 @@ def _decide_inserts(candidates: DataFrame) -> DataFrame:
 def upsert_products(products: DataFrame, uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The catalog after seeding from ``uploads`` (every product, one row
     each) and the applied rows with the product id each one touched."""
+    work = new_work_dir(uploads.sparkSession, "seed")
     rows = seed_rows(uploads).withColumn("k", _key(F.col("sku")))
     cat_ids = products.select("id", F.lit(True).alias("_cat_id"))
     cat_sku = products.groupBy(_key(F.col("sku")).alias("k")).agg(F.min("id").alias("_sku_target"))
-    rows = rows.join(cat_ids, "id", "left").join(cat_sku, "k", "left")
+    # The typed, numbered rows feed every later step: write them once.
+    rows = _materialize(rows.join(cat_ids, "id", "left").join(cat_sku, "k", "left"), f"{work}/rows")
     candidates = rows.filter(F.col("_cat_id").isNull() & F.col("_sku_target").isNull())
-    inserted = _decide_inserts(candidates)
+    inserted = _decide_inserts(candidates, work)
     by_id = inserted.select("id", F.col("ord").alias("_id_ord"))
     by_k = inserted.select("k", F.col("id").alias("_k_target"), F.col("ord").alias("_k_ord"))
     resolved = rows.join(by_id, "id", "left").join(by_k, "k", "left")
@@ -107,7 +107,8 @@ def upsert_products(products: DataFrame, uploads: DataFrame) -> tuple[DataFrame,
               .when(F.col("_id_ord") <= F.col("ord"), F.col("id"))
               .when(F.col("_sku_target").isNotNull(), F.col("_sku_target"))
               .when(F.col("_k_ord") <= F.col("ord"), F.col("_k_target")))
-    applied = resolved.withColumn("target", target).drop("_id_ord", "_k_target", "_k_ord")
+    applied = _materialize(resolved.withColumn("target", target).drop("_id_ord", "_k_target", "_k_ord"),
+                           f"{work}/applied")
     # The last row touching a product sets its name, prices and stock.
     last = applied.groupBy("target").agg(F.max_by(F.struct("name", "unit_price", "cost_price", "quantity_in_stock"),
                                                  F.col("ord")).alias("_last"))

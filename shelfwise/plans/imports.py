@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import ingest, seeding
 from shelfwise.operators.classify import abc_analysis
+from shelfwise.session import new_work_dir
 from shelfwise.sources.tables import read_table
 from shelfwise.sources.versions import write_version
 
@@ -92,6 +93,10 @@ def store_seed(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     bulk-load sales against it, write classes computed from the loaded sales."""
     catalog, applied = seeding.upsert_products(read_table(spark, root, "catalog_products"),
                                                read_table(spark, root, "product_uploads"))
+    # The seeded catalog feeds three later steps: keep one written copy.
+    seeded = f"{new_work_dir(spark, 'seeded')}/catalog_products.parquet"
+    catalog.write.parquet(seeded)
+    catalog = spark.read.parquet(seeded)
     loaded = ingest.bulk_load_sales(read_table(spark, root, "sale_records"), catalog)
     abc = abc_analysis(loaded, catalog)
     classed = ingest.classification_writeback(catalog, loaded)

@@ -50,7 +50,7 @@ class MissingResults(LookupError):
     """No complete saved result set holds the requested section."""
 
 
-def write_results(spark: SparkSession, sections: dict[str, DataFrame], root: str, parallel: int = 4) -> str:
+def write_results(spark: SparkSession, sections: dict[str, DataFrame], root: str, parallel: int = 10) -> str:
     """Write every section as JSON into a new result set under ``root`` and
     mark the set complete; return its folder.
 
