@@ -11,12 +11,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The SQL statement that states what job ``name`` returns."""
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def sql_statement_names() -> list[str]:
     """Names of the jobs that have a SQL statement."""
     folder = resources.files(__package__).joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog, classify, forecast, kpis, reports, restock, trends
 from shelfwise.sources.tables import read_table

@@ -85,7 +85,7 @@ def test_product_upload_conversion_cost_and_duplicates(spark):
 
 
 def _sequential_upsert(catalog, rows):
-    """Row-by-row reference: each row against the table the earlier rows left."""
+    """Row-by-row model: each row applies to the table the earlier rows left."""
     table = {p["id"]: dict(p) for p in catalog}
     for r in rows:
         target = r["id"] if r["id"] in table else next(

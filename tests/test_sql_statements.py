@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from shelfwise.plans import (dashboard, exports, imports, maintenance, reference_sql, reference_sql_names, refresh,
+from shelfwise.plans import (dashboard, exports, imports, maintenance, sql_statement, sql_statement_names, refresh,
                              storefront)
 from tests.compare import assert_same_rows, duck
 
@@ -20,12 +20,12 @@ def job(name):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", sql_statement_names())
 def test_job_matches_sql(spark, data_dir, folder, name):
     root = f"{data_dir}/{folder}"
     if not os.path.isdir(root):
         pytest.skip(f"no {folder} tables")
     result = job(name)(spark, root)
     rows = result.collect()
-    expected = duck(root).execute(reference_sql(name)).fetchall()
+    expected = duck(root).execute(sql_statement(name)).fetchall()
     assert_same_rows(rows, expected, result.columns, rel=1e-7, abs_=1e-7)
