@@ -56,3 +56,31 @@ def test_seed_replay_changes_nothing(spark, data_dir):
     replay = imports.catalog_seed_upsert(spark, first).collect()
     stored = read_table(spark, first, "catalog_products").select(*imports.SEED_COLUMNS).collect()
     assert sorted(map(tuple, replay)) == sorted(map(tuple, stored))
+
+
+def test_refresh_sections_hold_the_rows_of_their_queries(spark, data_dir):
+    from shelfwise.plans import dashboard, refresh
+    from shelfwise.sources.results import read_results
+    src = f"{data_dir}/sf0.001"
+    out = tempfile.mkdtemp(prefix="shelfwise-r-")
+    counts = {r.section: r.rows for r in refresh.full_analysis_refresh(spark, src, out).collect()}
+    expected = {
+        "kpis": dashboard.kpi_summary, "abc_analysis": dashboard.abc_analysis,
+        "stock_classification": dashboard.stock_velocity_classes, "days_of_supply": dashboard.days_of_supply,
+        "daily_trend": dashboard.daily_trend, "weekly_trend": dashboard.weekly_trend,
+        "monthly_trend": dashboard.monthly_growth, "restock_recommendations": dashboard.restock_recommendations,
+        "forecasts": dashboard.top_product_forecasts, "category_revenue": dashboard.category_revenue,
+    }
+    assert set(counts) == set(expected)
+    for section, job in expected.items():
+        live = job(spark, src)
+        saved = read_results(spark, out, section)
+        assert counts[section] == live.count()
+        assert sorted(map(str, saved.collect())) == sorted(map(str, live.select(*saved.columns).collect())), section
+    # A second run saves an identical, newer result set.
+    refresh.full_analysis_refresh(spark, src, out)
+    from shelfwise.sources.results import SECTION_SCHEMAS
+    for section in ("abc_analysis", "forecasts", "kpis"):
+        first, second = (sorted(map(str, spark.read.schema(SECTION_SCHEMAS[section]).json(f"{out}/v00000{v}/{section}")
+                                    .collect())) for v in (1, 2))
+        assert first == second
