@@ -121,46 +121,55 @@ def _summary_columns(horizon_days: int) -> list[Column]:
 
 
 def forecast_summary(sales: DataFrame, horizon_days: int = 30, min_days: int = 14,
-                     products: DataFrame | None = None) -> DataFrame:
+                     products: DataFrame | None = None, model: DataFrame | None = None) -> DataFrame:
     """Per sold product: model name, mae, confidence, horizon, total forecast
     (sum of the unrounded daily values, rounded) and the nested daily
     forecasts; or an error for a history shorter than ``min_days`` days.
 
     ``products`` (a frame with ``product_id``) restricts the work to those
-    products: the daily aggregate is semi-joined before any model is fitted."""
+    products: the daily aggregate is semi-joined before any model is fitted.
+    A ``model`` already fitted (by :func:`fit_demand_model`, covering at
+    least those products) is used as it is."""
     if horizon_days < 1:
         raise ValueError("horizon_days must be at least 1")
     daily = product_day(sales)
     if products is not None:
         daily = daily.join(products.select("product_id"), "product_id", "left_semi")
     ids = daily.select("product_id").distinct()
-    model = fit_demand_model(daily, min_days)
+    if model is None:
+        model = fit_demand_model(daily, min_days)
     rows = ids.join(model, "product_id", "left")
     return rows.select(F.col("product_id").cast("bigint"), *_summary_columns(horizon_days))
 
 
 def forecast_totals(sales: DataFrame, horizon_days: int = 30, min_days: int = 14,
-                    products: DataFrame | None = None) -> DataFrame:
+                    products: DataFrame | None = None, model: DataFrame | None = None) -> DataFrame:
     """(product_id, total_forecast_qty) of every fitted product: the sum of
     its unrounded daily forecasts over the horizon, rounded (halves to even).
-    ``products`` restricts the fit to those products."""
+    ``products`` restricts the fit to those products; a ``model`` already
+    fitted is used as it is (restricted to ``products`` when given)."""
     if horizon_days < 1:
         raise ValueError("horizon_days must be at least 1")
-    daily = product_day(sales)
-    if products is not None:
-        daily = daily.join(products.select("product_id"), "product_id", "left_semi")
+    if model is None:
+        daily = product_day(sales)
+        if products is not None:
+            daily = daily.join(products.select("product_id"), "product_id", "left_semi")
+        model = fit_demand_model(daily, min_days)
+    elif products is not None:
+        model = model.join(products.select("product_id"), "product_id", "left_semi")
     days = F.sequence(F.lit(1), F.lit(horizon_days))
     total = F.aggregate(F.transform(days, lambda i: _p(i)), F.lit(0.0), lambda acc, v: acc + v)
-    return fit_demand_model(daily, min_days).select(
-        "product_id", F.rint(total).cast("bigint").alias("total_forecast_qty"))
+    return model.select("product_id", F.rint(total).cast("bigint").alias("total_forecast_qty"))
 
 
-def top_product_forecasts(sales: DataFrame, k: int = 5, horizon_days: int = 30) -> DataFrame:
+def top_product_forecasts(sales: DataFrame, k: int = 5, horizon_days: int = 30,
+                          model: DataFrame | None = None) -> DataFrame:
     """Forecast summaries of the ``k`` highest-revenue product ids (ties by id),
-    catalog membership not checked. Only those products are fitted."""
+    catalog membership not checked. Only those products are fitted (or taken
+    from ``model``)."""
     from shelfwise.operators.reports import top_by_revenue
 
     top = top_by_revenue(sales, k).select("rank", "product_id")
-    summary = forecast_summary(sales, horizon_days, products=F.broadcast(top))
+    summary = forecast_summary(sales, horizon_days, products=F.broadcast(top), model=model)
     return top.join(summary, "product_id").select("rank", "product_id", *[
         c for c in summary.columns if c != "product_id"]).orderBy("rank")

@@ -14,20 +14,20 @@ PRIORITY_ORDER = ["HIGH", "MEDIUM", "LOW"]
 
 def restock_recommendations(products: DataFrame, sales: DataFrame, horizon_days: int = 30,
                             default_forecast: int = 50, safety: float = 1.2,
-                            level_multiple: int = 3) -> DataFrame:
+                            level_multiple: int = 3, model: DataFrame | None = None) -> DataFrame:
     """Order quantity, priority and reason for every catalog product whose
     days of supply are critical or low (active or not).
 
     The order quantity is max(floor(1.2 x 30-day forecast), 3 x reorder
     level); a product without a demand model is assumed to need 50 units.
     Priority follows the ABC class: A is HIGH, B MEDIUM, anything else LOW.
-    Only the short products are fitted."""
+    Only the short products are fitted (or taken from ``model``)."""
     dos = days_of_supply(products, sales).filter(F.col("dos_status").isin("critical", "low"))
     abc = abc_analysis(sales, products).select(F.col("product_id").alias("id"), "abc_class")
     velocity = stock_velocity_classes(sales).select(F.col("product_id").alias("id"),
                                                     F.col("stock_classification").alias("stock_class"))
     wanted = dos.select(F.col("id").alias("product_id"))
-    forecast = forecast_totals(sales, horizon_days, products=wanted).select(
+    forecast = forecast_totals(sales, horizon_days, products=wanted, model=model).select(
         F.col("product_id").alias("id"), "total_forecast_qty")
     rows = (dos.join(abc, "id", "left").join(velocity, "id", "left").join(forecast, "id", "left"))
     qty = F.coalesce(F.col("total_forecast_qty"), F.lit(default_forecast)).cast("bigint")

@@ -8,8 +8,9 @@ executor never forces a rescan of the sale lines) and feeds all ten sections.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwise.operators import classify, cleaning, forecast, kpis, restock, trends
+from shelfwise.operators import classify, cleaning, forecast, kpis, reports, restock, trends
 from shelfwise.operators.facts import product_day
 from shelfwise.session import checkpoint_root, new_work_dir
 from shelfwise.sources.files import read_products_csv, read_sales_csv, write_clean_tables
@@ -21,10 +22,22 @@ SECTIONS = ["kpis", "abc_analysis", "stock_classification", "days_of_supply", "d
             "weekly_trend", "monthly_trend", "restock_recommendations", "forecasts", "category_revenue"]
 
 
+def forecast_model(products: DataFrame, sales: DataFrame, top_k: int = 5) -> DataFrame:
+    """Demand models of the products two sections forecast: those short of
+    supply (restocking) and the top sellers (forecast summaries)."""
+    short = (classify.days_of_supply(products, sales)
+             .filter(F.col("dos_status").isin("critical", "low")).select(F.col("id").alias("product_id")))
+    top = reports.top_by_revenue(sales, top_k).select("product_id")
+    needed = short.unionByName(top).distinct()
+    daily = product_day(sales).join(needed, "product_id", "left_semi")
+    return forecast.fit_demand_model(daily)
+
+
 def analysis_sections(products: DataFrame, sales: DataFrame, top_k: int = 5,
-                      horizon_days: int = 30) -> dict[str, DataFrame]:
+                      horizon_days: int = 30, model: DataFrame | None = None) -> dict[str, DataFrame]:
     """The ten result sections computed from a catalog and sale lines (or
-    their product-day aggregate)."""
+    their product-day aggregate); ``model`` optionally holds the demand
+    models both forecasting sections use."""
     return {
         "kpis": kpis.kpi_summary(products, sales, top_k),
         "abc_analysis": classify.abc_analysis(sales, products),
@@ -33,8 +46,8 @@ def analysis_sections(products: DataFrame, sales: DataFrame, top_k: int = 5,
         "daily_trend": trends.daily_trend(sales, 90),
         "weekly_trend": trends.weekly_trend(sales, 52),
         "monthly_trend": trends.monthly_growth(sales),
-        "restock_recommendations": restock.restock_recommendations(products, sales, horizon_days),
-        "forecasts": forecast.top_product_forecasts(sales, top_k, horizon_days),
+        "restock_recommendations": restock.restock_recommendations(products, sales, horizon_days, model=model),
+        "forecasts": forecast.top_product_forecasts(sales, top_k, horizon_days, model=model),
         "category_revenue": kpis.category_revenue(sales, products),
     }
 
