@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.frames import attach_scalars
+
 # Sub-bands per doubling of a value: chunks are about 4% wide in value.
 BANDS_PER_OCTAVE = 16
 # Chunk keys of positive values are at most 64 octaves * 16; these offsets keep
@@ -73,7 +75,7 @@ def with_linear_band(df: DataFrame, value: Column, out: str, buckets: int = 1024
     d = df.withColumn("_band_value", v.cast("double"))
     stats = d.agg(F.min("_band_value").alias("_lo"), F.max("_band_value").alias("_hi"))
     width = F.greatest((F.col("_hi") - F.col("_lo") + 1) / F.lit(float(buckets)), F.lit(1.0))
-    return (d.crossJoin(F.broadcast(stats))
+    return (attach_scalars(d, stats)
             .withColumn(out, F.coalesce(F.floor((F.col("_band_value") - F.col("_lo")) / width), F.lit(-1)).cast("bigint"))
             .drop("_band_value", "_lo", "_hi"))
 

@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.frames import attach_scalars
 from shelfwise.functions.ordering import global_row_number, with_linear_band
 
 ALERT_COLUMNS = ["id", "product_id", "alert_type", "severity", "message", "is_read", "is_resolved",
@@ -72,7 +73,7 @@ def generate_alerts(products: DataFrame, alerts: DataFrame, as_of: dt.datetime)
     numbered = global_row_number(banded, [F.col("_type_rank"), F.col("product_id")],
                                  chunk=F.col("_type_rank") * 4096 + F.col("_band"), out="_n")
     top = alerts.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_id"))
-    return (numbered.crossJoin(F.broadcast(top))
+    return (attach_scalars(numbered, top)
             .select((F.col("_max_id") + F.col("_n")).cast("bigint").alias("id"),
                     F.col("product_id").cast("bigint"), "alert_type", "severity", "message",
                     F.lit(False).alias("is_read"), F.lit(False).alias("is_resolved"),

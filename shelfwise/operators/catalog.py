@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.frames import attach_scalars
 from shelfwise.functions.text import contains_folded, folded
 
 # Columns a product list may be sorted by; anything else sorts by name.
@@ -70,7 +71,7 @@ def page_products(found: DataFrame, sort_by: str = "name", order: str = "ASC", p
     rows = numbered.filter(F.col("position") > (page - 1) * limit)
     total = found.agg(F.count(F.lit(1)).cast("bigint").alias("total"))
     pages = F.ceil(F.col("total") / F.lit(limit)).cast("bigint")
-    return (rows.crossJoin(F.broadcast(total)).withColumn("pages", pages)
+    return (attach_scalars(rows, total).withColumn("pages", pages)
             .select("position", *[c for c in found.columns], "total", "pages")
             .orderBy("position"))
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.frames import attach_scalars
 from shelfwise.functions.numbers import half_even, safe_div
 from shelfwise.functions.ordering import descending_band, global_running_sum
 from shelfwise.operators.facts import facts, product_totals
@@ -27,7 +28,7 @@ def abc_analysis(sales: DataFrame, products: DataFrame, a: int = 80, b: int = 95
         revenue, "total_revenue_inr",
         order=[F.col("total_revenue_inr").desc(), F.col("product_id").asc()],
         chunk=descending_band(F.col("total_revenue_inr")), out="running")
-    ranked = ranked.crossJoin(F.broadcast(grand))
+    ranked = attach_scalars(ranked, grand)
     has_total = F.col("grand_total") != 0
     pct = lambda c: F.when(has_total, safe_div(F.col(c).cast("double"),
                                                F.col("grand_total").cast("double")) * 100)
@@ -64,7 +65,7 @@ def stock_velocity_classes(sales: DataFrame, fast: float = 30, slow: float = 5,
            .when(F.col("avg_monthly_units") >= fast, "fast")
            .when(F.col("avg_monthly_units") >= slow, "slow")
            .otherwise("dead"))
-    return (per_product.crossJoin(F.broadcast(cutoff))
+    return (attach_scalars(per_product, cutoff)
             .select(F.col("product_id").cast("bigint"), "avg_monthly_units", "last_sale_date",
                     cls.alias("stock_classification")))
 

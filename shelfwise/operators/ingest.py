@@ -17,6 +17,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.frames import attach_scalars
 from shelfwise.functions.numbers import USD_TO_INR, leading_decimal, leading_integer, money
 from shelfwise.functions.ordering import global_row_number, with_linear_band
 from shelfwise.functions.text import first_nonempty, folded_rtrim, sku_key
@@ -170,7 +171,7 @@ def product_upload_outcomes(uploads: DataFrame, products: DataFrame, rate: float
     rows = rows.withColumn("status", status).drop("_valid", "_won", "_key")
     added = _numbered(rows.filter(F.col("status") == "inserted"), "_n")
     top = products.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_id"))
-    added = added.crossJoin(F.broadcast(top)).select(
+    added = attach_scalars(added, top).select(
         "upload_batch", "row_no", (F.col("_max_id") + F.col("_n")).cast("bigint").alias("id"))
     return rows.join(added, ["upload_batch", "row_no"], "left").select(
         "id", "sku", "name", "unit_price", "cost_price", "quantity_in_stock", "reorder_level",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.frames import attach_scalars
 from shelfwise.functions.numbers import safe_div
 from shelfwise.functions.text import folded
 from shelfwise.operators.classify import stock_velocity_classes
@@ -39,8 +40,9 @@ def kpi_summary(products: DataFrame, sales: DataFrame, top_k: int = 5) -> DataFr
     sellers = F.transform("_top", lambda r: F.struct(r["product_id"].alias("product_id"),
                                                       r["name"].alias("name"),
                                                       r["revenue_inr"].alias("revenue_inr")))
-    one = (sales_row.crossJoin(product_row).crossJoin(dead_row)
-           .crossJoin(month_row).crossJoin(top_row))
+    one = sales_row
+    for part in (product_row, dead_row, month_row, top_row):
+        one = attach_scalars(one, part)
     return one.select(
         "total_revenue_inr", "inventory_value_inr", "low_stock_items", "dead_stock_items",
         "total_products", "total_sales_records",
@@ -86,7 +88,9 @@ def sales_profile(sales: DataFrame, products: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("sale_count"))), F.lit(0))
         .cast("bigint").alias("unknown_product_rows"))
     catalog = products.agg(F.count(F.lit(1)).cast("bigint").alias("catalog_products"))
-    one = base.crossJoin(invoices).crossJoin(catalog).crossJoin(prod).crossJoin(days)
+    one = base
+    for part in (invoices, catalog, prod, days):
+        one = attach_scalars(one, part)
     return one.select("sales_rows", "distinct_invoices", "catalog_products", "products_sold",
                       "unknown_product_rows", "first_date", "last_date", "revenue_inr", "selling_days",
                       safe_div(F.col("revenue_inr").cast("double"), F.col("selling_days").cast("double"))
@@ -135,7 +139,7 @@ def category_distribution(categories: DataFrame, products: DataFrame, sales: Dat
     # Categories are a small dimension: one row each, summed into a one-row total.
     total = rows.agg(F.sum("revenue_inr").alias("_total"))
     pct = F.round(F.col("revenue_inr") * 100 / F.nullif(F.col("_total"), F.lit(0)), 2).cast("double")
-    return (rows.crossJoin(F.broadcast(total))
+    return (attach_scalars(rows, total)
             .select("id", "category", "product_count", "revenue_inr", pct.alias("revenue_pct"))
             .orderBy(F.col("revenue_inr").desc_nulls_last(), F.col("id")))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.frames import attach_scalars
 from shelfwise.functions.ordering import chunked_lag, global_row_number, with_linear_band
 from shelfwise.functions.text import folded_rtrim, sku_key
 from shelfwise.schemas import ABC_CLASSES, ALERT_TYPES, CUSTOMER_TYPES, SEVERITIES, STOCK_CLASSES
@@ -58,7 +59,7 @@ def create_products(products: DataFrame, requests: DataFrame) -> tuple[DataFrame
                                  chunk=F.col("_band"), out="_n")
     top = products.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_id"))
     nz = lambda c, numeric: F.when(~_blank_or_zero(F.col(c), numeric), F.col(c))
-    new = numbered.crossJoin(F.broadcast(top)).select(
+    new = attach_scalars(numbered, top).select(
         "request_id", (F.col("_max_id") + F.col("_n")).cast("bigint").alias("id"), "sku", "name",
         nz("description", False).alias("description"),
         nz("category_id", True).cast("bigint").alias("category_id"),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import monday_of, sunday_of, week_label, yearweek
+from shelfwise.functions.frames import attach_scalars
 from shelfwise.functions.numbers import half_even, safe_div
 from shelfwise.operators.facts import facts
 
@@ -83,7 +84,7 @@ def month_over_month(sales: DataFrame) -> DataFrame:
     f = facts(sales)
     monthly = f.groupBy(F.trunc("sale_date", "month").alias("m")).agg(F.sum("revenue").alias("rev"))
     latest = f.agg(F.trunc(F.max("sale_date"), "month").alias("this_m"))
-    joined = monthly.crossJoin(F.broadcast(latest))
+    joined = attach_scalars(monthly, latest)
     this_rev = F.sum(F.when(F.col("m") == F.col("this_m"), F.col("rev")))
     prev_rev = F.sum(F.when(F.col("m") == F.add_months(F.col("this_m"), -1), F.col("rev")))
     one = joined.agg(F.max("this_m").alias("this_m"), F.coalesce(this_rev, F.lit(0)).cast("decimal(24,2)").alias("this_month_revenue"),
@@ -101,7 +102,7 @@ def _banded(cells: DataFrame) -> DataFrame:
                  F.greatest(F.coalesce(F.col("_top").cast("double"), F.lit(1.0)), F.lit(1.0)))
     band = (F.when(F.col("intensity") > 0.75, 4).when(F.col("intensity") > 0.5, 3)
             .when(F.col("intensity") > 0.25, 2).when(F.col("intensity") > 0, 1).otherwise(0))
-    return (cells.crossJoin(F.broadcast(top)).withColumn("intensity", intensity)
+    return (attach_scalars(cells, top).withColumn("intensity", intensity)
             .orderBy("cell")
             .select("day", "week", "value", "intensity", band.cast("int").alias("band")))
 
@@ -135,7 +136,7 @@ def demand_heatmap_calendar(sales: DataFrame, weeks: int = 28) -> DataFrame:
                            yearweek(F.col("sale_date")).alias("yw"))
                   .join(F.broadcast(starts), F.col("yw") == F.col("_first_week"))
                   .agg(F.min("sun").alias("_from")))
-    period = f.crossJoin(F.broadcast(week_start)).filter(F.col("sale_date") >= F.col("_from"))
+    period = attach_scalars(f, week_start).filter(F.col("sale_date") >= F.col("_from"))
     day_idx = F.weekday("sale_date")
     week_idx = F.least(F.floor((F.dayofmonth("sale_date") - 1) / 7), F.lit(3))
     sums = (period.groupBy(day_idx.alias("r"), week_idx.cast("int").alias("c"))
