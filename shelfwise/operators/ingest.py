@@ -100,7 +100,11 @@ def sales_upload_outcomes(uploads: DataFrame, sales: DataFrame, products: DataFr
     valid = (F.col("product_id").isNotNull() & F.col("quantity_sold").isNotNull()
              & F.col("unit_price").isNotNull() & F.col("total_amount").isNotNull() & F.col("sale_date").isNotNull())
     rows = rows.withColumn("_valid", valid)
-    stored = sales.select("invoice_no").distinct()
+    # Look up only the uploaded invoices in the stored sales: the small side
+    # (the upload's invoice numbers) is the build side, so the sales table is
+    # scanned, not shuffled.
+    uploaded = rows.filter("_valid").select("invoice_no").distinct()
+    stored = sales.select("invoice_no").join(uploaded, "invoice_no", "left_semi").distinct()
     fresh = rows.filter("_valid").join(stored, "invoice_no", "left_anti")
     # The first valid row of each new invoice wins; a partial min per invoice.
     winners = (fresh.groupBy("invoice_no").agg(F.min(F.struct(*UPLOAD_ORDER)).alias("_w"))
