@@ -37,11 +37,11 @@ def descending_band(value: Column) -> Column:
 
 def _with_offsets(df: DataFrame, chunk: Column, measure: Column, order: list[Column],
                   out: str) -> DataFrame:
-    d = df.withColumn("_chunk", chunk).withColumn("_measure", measure)
+    base = df.withColumn("_chunk", chunk).withColumn("_measure", measure)
     frame = (Window.partitionBy("_chunk").orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    d = d.withColumn("_local", F.sum("_measure").over(frame))
-    totals = d.groupBy("_chunk").agg(F.sum("_measure").alias("_chunk_total"))
+    d = base.withColumn("_local", F.sum("_measure").over(frame))
+    totals = base.groupBy("_chunk").agg(F.sum("_measure").alias("_chunk_total"))
     # One row per chunk: a bounded table, safe to order in one task and broadcast.
     earlier = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_chunk", F.coalesce(F.sum("_chunk_total").over(earlier),

@@ -108,3 +108,13 @@ def test_class_counts_keep_empty_classes(spark):
     assert [(r.abc_class, r.products) for r in classify.abc_summary(abc).collect()] == [("A", 0), ("B", 0), ("C", 1)]
     vel = classify.stock_velocity_classes(daily_units(spark, 1, [1]))
     assert [r.products for r in classify.stock_class_counts(vel).collect()] == [0, 0, 1]
+
+
+def test_revenue_shares_sum_to_one_hundred(spark, data_dir):
+    from shelfwise.sources.tables import read_table
+    root = f"{data_dir}/sf0.001"
+    rows = classify.abc_analysis(read_table(spark, root, "sale_records"), read_table(spark, root, "catalog_products")).collect()
+    assert abs(sum(r.revenue_pct for r in rows) - 100) < 1e-6
+    assert abs(max(r.cumulative_pct for r in rows) - 100) < 1e-9
+    ordered = sorted(rows, key=lambda r: (-r.total_revenue_inr, r.product_id))
+    assert all(a.cumulative_pct <= b.cumulative_pct for a, b in zip(ordered, ordered[1:]))
