@@ -93,7 +93,10 @@ def upsert_products(products: DataFrame, uploads: DataFrame) -> tuple[DataFrame,
     """The catalog after seeding from ``uploads`` (every product, one row
     each) and the applied rows with the product id each one touched."""
     work = new_work_dir(uploads.sparkSession, "seed")
-    rows = seed_rows(uploads).withColumn("k", _key(F.col("sku")))
+    rows = seed_rows(uploads)
+    # A row without a SKU matches no product by SKU: give it a key of its own.
+    own_key = F.concat(F.lit("\u0001#"), F.col("ord").cast("string"))
+    rows = rows.withColumn("k", _key(F.coalesce(F.col("sku"), own_key)))
     cat_ids = products.select("id", F.lit(True).alias("_cat_id"))
     cat_sku = products.groupBy(_key(F.col("sku")).alias("k")).agg(F.min("id").alias("_sku_target"))
     # The typed, numbered rows feed every later step: write them once.

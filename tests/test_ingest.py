@@ -89,7 +89,8 @@ def _sequential_upsert(catalog, rows):
     table = {p["id"]: dict(p) for p in catalog}
     for r in rows:
         target = r["id"] if r["id"] in table else next(
-            (pid for pid in sorted(table) if (table[pid]["sku"] or "").lower() == (r["sku"] or "").lower()), None)
+            (pid for pid in sorted(table) if r["sku"] is not None and table[pid]["sku"] is not None
+             and table[pid]["sku"].lower() == r["sku"].lower()), None)
         if target is None:
             table[r["id"]] = dict(id=r["id"], sku=r["sku"], name=r["name"], quantity_in_stock=r["stock"])
         else:
@@ -104,7 +105,7 @@ def test_upsert_matches_row_by_row_application(spark):
     rows = []
     for n in range(120):
         pid = rng.choice([1, 2, 3, 100, 101, 102, 103])
-        sku = rng.choice(["S1", "s2", "S9", "S10", "s10", "S11", "S12"])
+        sku = rng.choice(["S1", "s2", "S9", "S10", "s10", "S11", "S12", None])
         rows.append(dict(id=pid, sku=sku, name=f"N{n}", stock=n))
     cat = products(spark, [dict(c) for c in catalog])
     up = product_uploads(spark, [dict(upload_batch="seed", row_no=n + 1, id=str(r["id"]), sku=r["sku"], name=r["name"],
