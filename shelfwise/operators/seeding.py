@@ -60,8 +60,9 @@ def _decide_inserts(candidates: DataFrame, work: str) -> DataFrame:
     Each round first rules out every undecided row that shares an id or SKU
     with an earlier inserted row, then lets each row that is the earliest
     undecided one of both its id and its SKU insert."""
-    state = _materialize(candidates.select("ord", "id", "k", F.lit(None).cast("boolean").alias("ins")),
-                         f"{work}/round-0")
+    # The candidates are a filter over rows already written, so the first
+    # round starts from them directly.
+    state = candidates.select("ord", "id", "k", F.lit(None).cast("boolean").alias("ins"))
     round_no = 0
     while True:
         undecided = state.filter(F.col("ins").isNull())
