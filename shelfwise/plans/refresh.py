@@ -105,7 +105,14 @@ def till_export_full_refresh(spark: SparkSession, root: str, out_root: str | Non
     """Clean the till export, save clean sales and products as CSV, read them
     back with their fixed schemas and save the full analysis on them."""
     out_root = out_root or new_work_dir(spark, "till-refresh")
-    sales, products = cleaning.clean_till_export(read_table(spark, root, "till_exports"))
+    raw = read_table(spark, root, "till_exports")
+    # Both clean files derive from the cleaned lines: write them once, so the
+    # raw export is scanned and de-duplicated a single time.
+    lines_path = f"{out_root}/work/clean_lines.parquet"
+    cleaning.clean_lines(cleaning.standardize_columns(raw)).write.mode("errorifexists").parquet(lines_path)
+    lines = spark.read.parquet(lines_path)
+    products = cleaning.derive_products(lines)
+    sales = cleaning.derive_sales(lines, products)
     sales_path, products_path = write_clean_tables(sales, products, f"{out_root}/clean")
     return refresh_results(spark, read_products_csv(spark, products_path), read_sales_csv(spark, sales_path),
                            f"{out_root}/results")
