@@ -84,3 +84,22 @@ def test_refresh_sections_hold_the_rows_of_their_queries(spark, data_dir):
         first, second = (sorted(map(str, spark.read.schema(SECTION_SCHEMAS[section]).json(f"{out}/v00000{v}/{section}")
                                     .collect())) for v in (1, 2))
         assert first == second
+
+
+def test_till_refresh_saves_the_analysis_of_the_cleaned_files(spark, data_dir):
+    from shelfwise.plans import refresh
+    from shelfwise.plans.refresh import analysis_sections
+    from shelfwise.sources.files import read_products_csv, read_sales_csv
+    from shelfwise.sources.results import read_results
+    src = f"{data_dir}/sf0.001"
+    out = tempfile.mkdtemp(prefix="shelfwise-t-")
+    counts = {r.section: r.rows for r in refresh.till_export_full_refresh(spark, src, out).collect()}
+    sales = read_sales_csv(spark, f"{out}/clean/sales_history.csv")
+    products = read_products_csv(spark, f"{out}/clean/products.csv")
+    assert sales.count() == refresh.till_export_cleaning(spark, src).count()
+    assert products.count() == refresh.till_derived_products(spark, src).count()
+    live = analysis_sections(products, sales)
+    for section, df in live.items():
+        saved = read_results(spark, f"{out}/results", section)
+        assert counts[section] == df.count(), section
+        assert sorted(map(str, saved.collect())) == sorted(map(str, df.select(*saved.columns).collect())), section
