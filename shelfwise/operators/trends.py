@@ -130,11 +130,10 @@ def demand_heatmap_calendar(sales: DataFrame, weeks: int = 28) -> DataFrame:
     15-21 W3, 22-31 W4) from the Sunday that starts the oldest of the latest
     28 Sunday-based weeks through the latest sale."""
     f = facts(sales)
-    starts = (yearweek_trend(sales).orderBy(F.col("yearweek").desc()).limit(weeks)
-              .agg(F.min("yearweek").alias("_first_week")))
-    week_start = (f.select(sunday_of(F.col("sale_date")).alias("sun"),
-                           yearweek(F.col("sale_date")).alias("yw"))
-                  .join(F.broadcast(starts), F.col("yw") == F.col("_first_week"))
+    # Year-week keys grow with their Sunday, so the latest 28 weeks are the
+    # 28 latest Sundays that start a week with sales.
+    sundays = f.select(sunday_of(F.col("sale_date")).alias("sun")).distinct()
+    week_start = (sundays.orderBy(F.col("sun").desc()).limit(weeks)
                   .agg(F.min("sun").alias("_from")))
     period = attach_scalars(f, week_start).filter(F.col("sale_date") >= F.col("_from"))
     day_idx = F.weekday("sale_date")
