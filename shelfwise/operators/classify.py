@@ -60,7 +60,8 @@ def stock_velocity_classes(sales: DataFrame, fast: float = 30, slow: float = 5,
     per_product = (monthly.groupBy("product_id")
                    .agg(F.avg(F.col("units").cast("double")).alias("avg_monthly_units"),
                         F.max("last_sale_date").alias("last_sale_date")))
-    cutoff = f.agg(F.date_sub(F.max("sale_date"), idle_days).alias("cutoff"))
+    # The latest sale of all products is the latest of the per-month latest sales.
+    cutoff = monthly.agg(F.date_sub(F.max("last_sale_date"), idle_days).alias("cutoff"))
     cls = (F.when(F.col("last_sale_date") < F.col("cutoff"), "dead")
            .when(F.col("avg_monthly_units") >= fast, "fast")
            .when(F.col("avg_monthly_units") >= slow, "slow")

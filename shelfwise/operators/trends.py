@@ -83,7 +83,8 @@ def month_over_month(sales: DataFrame) -> DataFrame:
     month has no revenue."""
     f = facts(sales)
     monthly = f.groupBy(F.trunc("sale_date", "month").alias("m")).agg(F.sum("revenue").alias("rev"))
-    latest = f.agg(F.trunc(F.max("sale_date"), "month").alias("this_m"))
+    # The latest sale falls in the latest month that has sales.
+    latest = monthly.agg(F.max("m").alias("this_m"))
     joined = attach_scalars(monthly, latest)
     this_rev = F.sum(F.when(F.col("m") == F.col("this_m"), F.col("rev")))
     prev_rev = F.sum(F.when(F.col("m") == F.add_months(F.col("this_m"), -1), F.col("rev")))
