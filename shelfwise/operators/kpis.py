@@ -75,12 +75,14 @@ def active_kpis(products: DataFrame, sales: DataFrame, fanout: bool = False) ->
 def sales_profile(sales: DataFrame, products: DataFrame) -> DataFrame:
     """One-row profile: row counts, distinct invoices, products sold, lines
     of unknown products, date range, revenue and mean revenue per selling day."""
-    base = sales.agg(F.count(F.lit(1)).cast("bigint").alias("sales_rows"),
-                     F.min("sale_date").alias("first_date"), F.max("sale_date").alias("last_date"),
-                     F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(24,2)").alias("revenue_inr"))
+    # One grouping by date gives the row count, revenue, date range and selling days.
+    by_day = sales.groupBy("sale_date").agg(F.count(F.lit(1)).alias("_n"), F.sum("total_amount").alias("_rev"))
+    base = by_day.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("sales_rows"),
+                      F.min("sale_date").alias("first_date"), F.max("sale_date").alias("last_date"),
+                      F.coalesce(F.sum("_rev"), F.lit(0)).cast("decimal(24,2)").alias("revenue_inr"),
+                      F.count("sale_date").cast("bigint").alias("selling_days"))
     invoices = sales.select("invoice_no").distinct().agg(
         F.count("invoice_no").cast("bigint").alias("distinct_invoices"))
-    days = sales.select("sale_date").distinct().agg(F.count("sale_date").cast("bigint").alias("selling_days"))
     catalog_ids = products.select(F.col("id").alias("product_id"), F.lit(True).alias("_known"))
     per_product = product_totals(sales).select("product_id", "sale_count").join(catalog_ids, "product_id", "left")
     prod = per_product.agg(
@@ -89,7 +91,7 @@ def sales_profile(sales: DataFrame, products: DataFrame) -> DataFrame:
         .cast("bigint").alias("unknown_product_rows"))
     catalog = products.agg(F.count(F.lit(1)).cast("bigint").alias("catalog_products"))
     one = base
-    for part in (invoices, catalog, prod, days):
+    for part in (invoices, catalog, prod):
         one = attach_scalars(one, part)
     return one.select("sales_rows", "distinct_invoices", "catalog_products", "products_sold",
                       "unknown_product_rows", "first_date", "last_date", "revenue_inr", "selling_days",
