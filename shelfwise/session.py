@@ -3,7 +3,6 @@ work folder that jobs write intermediate and output tables into."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -60,6 +59,6 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     root = checkpoint_root(spark)
     path = f"{root.rstrip('/')}/shelfwise-{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
