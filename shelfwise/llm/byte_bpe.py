@@ -58,7 +58,8 @@ class ByteBpe:
         self.parts: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
-    def _encode_piece(self, piece: str) -> bytes:
+    def encode_piece(self, piece: str) -> bytes:
+        """The ids of a string that is not split any further."""
         ids = self.pieces.get(piece)
         if ids is None:
             tokens = self.model.tokenize("".join(map(self.shown.__getitem__, piece.encode())))
@@ -71,7 +72,7 @@ class ByteBpe:
             self.parts, self.pieces, self.remembered = {}, {}, 0
         parts, known = _PART.findall(text), self.parts
         for part in [p for p in {*parts} if p not in known]:
-            known[part] = b"".join(map(self._encode_piece, self.split.findall(part)))
+            known[part] = b"".join(map(self.encode_piece, self.split.findall(part)))
             self.remembered += len(part) + 100
         return b"".join(map(known.__getitem__, parts))
 

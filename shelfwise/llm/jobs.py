@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.byte_bpe import decode, encode
 from shelfwise.llm.decontamination import find_contamination
+from shelfwise.llm.language_model import score_texts
 from shelfwise.llm.line_dedup import drop_repeated_lines
 from shelfwise.llm.near_duplicates import keep_one_of_each, link_near_duplicates
+from shelfwise.llm.nearest import top_matches
 from shelfwise.llm.quality import train_quality
+from shelfwise.llm.secrets import find_secrets, train_secret_filter
 from shelfwise.llm.sharding import interleave
+from shelfwise.llm.surrogates import replace_personal_data
 from shelfwise.sources.tables import table_path
 
 
@@ -86,3 +90,33 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near duplicates and its number of links."""
     return link_near_duplicates(read(spark, folder, "documents").select("doc_id", "text"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text's log10 probability by a model that has not seen a tenth of them, and by word counts alone."""
+    held_out = F.coalesce(remainder("doc_id", 10) == 0, F.lit(False))
+    scores = score_texts(read(spark, folder, "documents").select("doc_id", "text"), ~held_out, multilingual_ranks())
+    return scores.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors nearest to every fiftieth one, by the inner product of their components in steps of 1/256."""
+    vectors = read(spark, folder, "embeddings")
+    steps = F.when(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))),
+                   F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)))
+    found = top_matches(vectors.select("vec_id", steps.alias("embedding")), F.col("vec_id") % 50 == 0)
+    return found.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
+
+
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced. The key is for show: keep a real one secret."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, b"example key").withColumn("n_entities", F.size("entities"))
+
+
+def secrets_in_texts(spark: SparkSession, folder: str, labelled: DataFrame) -> DataFrame:
+    """Credentials in every document, told from lookalikes by what ``labelled`` findings teach."""
+    docs = read(spark, folder, "documents").select("doc_id", "source", "text")
+    found = find_secrets(docs, train_secret_filter(labelled), path="source")
+    return found.select("doc_id", "n_candidates", F.size("secrets").alias("n_secrets"), "secrets")

@@ -59,15 +59,15 @@ def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
                     for place, sign in zip(places, signs):
                         table += np.bincount(word * DIMENSIONS + place[other], sign[other], len(table))
         parts = table.reshape(-1, PART * DIMENSIONS)
-        yield pa.record_batch({"part": np.arange(len(parts)), "sums": [p.tobytes() for p in parts]})
+        yield pa.record_batch({"part": np.arange(len(parts)), "sums": [p.astype(np.int32).tobytes() for p in parts]})
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, data in zip(batch.column("part").to_pylist(), batch.column("sums")):
-                sums[part] = sums.get(part, 0) + np.frombuffer(data.as_buffer())
+                sums[part] = sums.get(part, 0.0) + np.frombuffer(data.as_buffer(), np.int32)
         yield pa.record_batch({"part": pa.array(list(sums), pa.int64()),
-                               "sums": pa.array([s.tobytes() for s in sums.values()], pa.binary())})
+                               "sums": pa.array([s.astype(float).tobytes() for s in sums.values()], pa.binary())})
 
     schema = "part long, sums binary"
     tables = docs.select(text).mapInArrow(count, schema)
