@@ -58,21 +58,24 @@ class ByteBpe:
         self.parts: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
-    def encode_piece(self, piece: str) -> bytes:
-        """The ids of a string that is not split any further."""
+    def _encode_piece(self, piece: str) -> bytes:
         ids = self.pieces.get(piece)
         if ids is None:
-            tokens = self.model.tokenize("".join(map(self.shown.__getitem__, piece.encode())))
-            ids = self.pieces[piece] = b"".join([t.id.to_bytes(4, "little") for t in tokens])
+            ids = self.pieces[piece] = self.encode_bytes(piece.encode())
         return ids
 
+    def encode_bytes(self, piece: bytes) -> bytes:
+        """The ids of bytes that are not split any further."""
+        tokens = self.model.tokenize("".join(map(self.shown.__getitem__, piece)))
+        return b"".join([t.id.to_bytes(4, "little") for t in tokens])
+
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         if self.remembered > REMEMBERED_CHARACTERS:
             self.parts, self.pieces, self.remembered = {}, {}, 0
         parts, known = _PART.findall(text), self.parts
         for part in [p for p in {*parts} if p not in known]:
-            known[part] = b"".join(map(self.encode_piece, self.split.findall(part)))
+            known[part] = b"".join(map(self._encode_piece, self.split.findall(part)))
             self.remembered += len(part) + 100
         return b"".join(map(known.__getitem__, parts))
 
