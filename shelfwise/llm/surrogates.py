@@ -165,8 +165,8 @@ def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text", name:
     repeated rows are treated alike. A column named ``entities`` is replaced."""
     docs = without(docs, ["entities"])
     columns, fixed = docs.columns, _redrawn(docs, key, text)
-    source = docs
-    if fixed is not None:
+    source, redrawn = docs, fixed is not None
+    if redrawn:
         # Texts that hold a redrawn value get it alongside; the others don't need to know.
         def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for texts in text_slices(batches, text):
@@ -182,7 +182,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text", name:
         surrogates = Surrogates(key)
         for part in text_slices(batches, text):
             texts = part.rows.column(text).to_pylist()
-            known = part.rows.column("redrawn").to_pylist() if fixed is not None else [None] * len(texts)
+            known = part.rows.column("redrawn").to_pylist() if redrawn else [None] * len(texts)
             new, lists = [], []
             for t, own in zip(texts, known):
                 own, out, end, entities = dict(own or ()), [], 0, []
