@@ -112,6 +112,8 @@ def find(texts: Texts, block: TestBlock | None, window: int) -> tuple[np.ndarray
     low, high = np.searchsorted(keys, block.low), np.searchsorted(keys, block.high, side="right")
     # One row for each place of a window in the documents and in the benchmark.
     k = np.flatnonzero(high > low)
+    if not len(k):
+        return nothing
     k, n = np.repeat(k, high[k] - low[k]), high[k] - low[k]
     place = suffixes[np.arange(len(k)) - np.repeat(np.cumsum(n) - n, n) + low[k]]
     n = block.first[k + 1] - block.first[k]

@@ -54,6 +54,8 @@ def test_contamination_equals_plain_search(spark):
             assert row.contaminated == (len(hit) > 0 and 20 * len(hit) >= len(words))
     clean = remove_contaminated(docs, bench)
     assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [0, 1, 2, 4, 7, 7]
+    opening = frame(spark, [" ".join(items[0].split()[:5])])  # opens like an item, and matches none
+    assert find_contamination(opening, bench.where("item_id = 0")).where("n_hit > 0").count() == 0
     assert find_contamination(docs.limit(0), bench).count() == 0
     assert find_contamination(docs, bench.limit(0)).where("contaminated").count() == 0
 
