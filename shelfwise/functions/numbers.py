@@ -50,8 +50,8 @@ def strict_decimal(col: Column) -> Column:
 
 
 def money(col: Column, precision: int = 14) -> Column:
-    """Round half up to 2 places as decimal(precision, 2)."""
-    return F.round(col.cast("decimal(38,10)"), 2).cast(f"decimal({precision},2)")
+    """Round half up to 2 places as decimal(precision, 2); NULL if it doesn't fit."""
+    return F.round(col.try_cast("decimal(38,10)"), 2).try_cast(f"decimal({precision},2)")
 
 
 def nonzero(col: Column) -> Column:

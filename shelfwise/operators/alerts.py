@@ -77,7 +77,7 @@ def generate_alerts(products: DataFrame, alerts: DataFrame, as_of: dt.datetime)
             .select((F.col("_max_id") + F.col("_n")).cast("bigint").alias("id"),
                     F.col("product_id").cast("bigint"), "alert_type", "severity", "message",
                     F.lit(False).alias("is_read"), F.lit(False).alias("is_resolved"),
-                    F.lit(as_of).cast("timestamp_ntz").alias("created_at"),
+                    F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz").alias("created_at"),
                     F.lit(None).cast("timestamp_ntz").alias("resolved_at")))
 
 

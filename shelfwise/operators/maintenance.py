@@ -150,15 +150,17 @@ def stock_adjustment_log(products: DataFrame, patches: DataFrame) -> DataFrame:
 
 def deactivate_products(products: DataFrame, product_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Soft delete: the product table with ``is_active`` false for every id in
-    ``product_ids`` (column ``product_id``), and the ids not in the catalog
-    with reason ``not_found``. Sales history is untouched."""
+    ``product_ids`` (column ``product_id``), and the requests that name ids not
+    in the catalog with reason ``not_found`` (and their ``request_id``, if given). Sales history is untouched."""
     named = product_ids.select(F.col("product_id").alias("id")).filter(F.col("id").isNotNull()).distinct()
     hit = named.withColumn("_named", F.lit(True))
     updated = (products.join(hit, "id", "left")
                .withColumn("is_active", F.when(F.col("_named"), F.lit(False)).otherwise(F.col("is_active")))
                .select(*products.columns))
-    unknown = (named.join(products.select("id"), "id", "left_anti")
-               .select(F.col("id").alias("product_id"), F.lit("not_found").alias("reason")))
+    request = [c for c in product_ids.columns if c == "request_id"]
+    unknown = (product_ids.select(*request, "product_id").filter(F.col("product_id").isNotNull()).distinct()
+               .join(products.select(F.col("id").alias("product_id")), "product_id", "left_anti")
+               .select(*request, "product_id", F.lit("not_found").alias("reason")))
     return updated, unknown
 
 

@@ -36,14 +36,15 @@ def seed_rows(uploads: DataFrame) -> DataFrame:
     t = lambda c: F.trim(F.col(c)) if c in uploads.columns else F.lit(None).cast("string")
     nz_int = lambda c, d: F.coalesce(F.when(leading_integer(t(c)) != 0, leading_integer(t(c))), F.lit(d))
     nz_money = lambda c: money(F.coalesce(F.when(leading_decimal(t(c)) != 0, leading_decimal(t(c))), F.lit(0)), 12)
-    rows = uploads.filter(t("id").rlike(INTEGER)).select(
-        *UPLOAD_ORDER, t("id").cast("bigint").alias("id"), t("sku").alias("sku"), t("name").alias("name"),
+    # An id beyond the range of ids is none; a stock figure or price beyond its range is NULL.
+    rows = uploads.filter(t("id").rlike(INTEGER) & t("id").try_cast("bigint").isNotNull()).select(
+        *UPLOAD_ORDER, t("id").try_cast("bigint").alias("id"), t("sku").alias("sku"), t("name").alias("name"),
         nz_int("category_id", 1).cast("bigint").alias("category_id"),
         nz_int("supplier_id", 1).cast("bigint").alias("supplier_id"),
         nz_money("unit_price").alias("unit_price"), nz_money("cost_price").alias("cost_price"),
-        nz_int("quantity_in_stock", 0).cast("int").alias("quantity_in_stock"),
-        nz_int("reorder_level", 10).cast("int").alias("reorder_level"),
-        nz_int("reorder_quantity", 50).cast("int").alias("reorder_quantity"))
+        nz_int("quantity_in_stock", 0).try_cast("int").alias("quantity_in_stock"),
+        nz_int("reorder_level", 10).try_cast("int").alias("reorder_level"),
+        nz_int("reorder_quantity", 50).try_cast("int").alias("reorder_quantity"))
     return _numbered(rows, "ord")
 
 

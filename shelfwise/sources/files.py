@@ -81,6 +81,6 @@ def write_csv(df: DataFrame, path: str, quote_all: bool = False, single_file: bo
 
 
 def write_clean_tables(sales: DataFrame, products: DataFrame, root: str) -> tuple[str, str]:
-    """Save cleaned sales and products as CSV files with headers."""
-    return (write_csv(sales, f"{root.rstrip('/')}/sales_history.csv"),
-            write_csv(products, f"{root.rstrip('/')}/products.csv"))
+    """Save cleaned sales and products as folders of CSV part files with headers, written in parallel."""
+    return (write_csv(sales, f"{root.rstrip('/')}/sales_history.csv", single_file=False),
+            write_csv(products, f"{root.rstrip('/')}/products.csv", single_file=False))

@@ -146,3 +146,16 @@ def test_bulk_load_defaults_and_first_loaded_line(spark):
     assert (a1.quantity_sold, a1.customer_type, a1.region, a1.city, a1.discount_pct) == (
         1, "wholesale", "India", "Mumbai", Decimal("0.00"))
     assert out["A3"].customer_type == ""
+
+
+def test_oversize_numbers_do_not_stop_an_import(spark):
+    from shelfwise.operators.ingest import normalize_sales_upload
+    from shelfwise.operators.seeding import seed_rows
+    from tests.builders import product_uploads, sales_uploads
+
+    barcode = "8901234567890"
+    sale = normalize_sales_upload(sales_uploads(spark, [dict(upload_batch="b", row_no=1, sku="A", unit_price=barcode)])).collect()[0]
+    assert sale.unit_price is None
+    rows = seed_rows(product_uploads(spark, [dict(upload_batch="b", row_no=1, id="1", sku="A", quantity_in_stock=barcode),
+                                             dict(upload_batch="b", row_no=2, id="9" * 20, sku="B")])).collect()
+    assert [(r.id, r.quantity_in_stock) for r in rows] == [(1, None)]

@@ -101,3 +101,10 @@ def test_constraint_counts(spark):
     assert got[("sale_records", "product_id", "foreign_key")] == 1
     assert got[("stock_alerts", "severity", "enum")] == 1
     assert got[("stock_alerts", "product_id", "foreign_key")] == 1
+
+
+def test_rejected_deactivations_keep_their_request(spark):
+    cat = products(spark, [dict(id=1)])
+    asked = spark.createDataFrame([(10, 1), (11, 7), (12, 7), (13, None)], "request_id bigint, product_id bigint")
+    _, unknown = maintenance.deactivate_products(cat, asked)
+    assert sorted((r.request_id, r.product_id) for r in unknown.collect()) == [(11, 7), (12, 7)]
