@@ -81,13 +81,23 @@ def resolve_products(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``product_id``: the least id whose SKU equals the row's SKU, else
     the least id whose name equals the row's product name, compared ignoring
     case, accents and trailing spaces; inactive products count. Written as
-    two equi-joins to per-key minimums, not one OR join."""
-    by_sku = products.groupBy(folded_rtrim(F.col("sku")).alias("_sku_k")).agg(F.min("id").alias("_sku_id"))
-    by_name = products.groupBy(folded_rtrim(F.col("name")).alias("_name_k")).agg(F.min("id").alias("_name_id"))
-    keyed = rows.withColumn("_sku_k", folded_rtrim(F.col("sku"))).withColumn("_name_k", folded_rtrim(F.col("product_name")))
-    return (keyed.join(by_sku, "_sku_k", "left").join(by_name, "_name_k", "left")
-            .withColumn("product_id", F.coalesce("_sku_id", "_name_id").cast("bigint"))
-            .drop("_sku_k", "_name_k", "_sku_id", "_name_id"))
+    two equi-joins to per-key minimums, not one OR join.
+
+    ``products`` may have ``added_by``, the (uploaded_at, upload_batch) of the
+    upload that added a product: only later uploads find it. Ids must then
+    rise in upload order, so that a key's least id is its earliest product."""
+    added = F.col("added_by") if "added_by" in products.columns else \
+        F.lit(None).cast(rows.select(F.struct("uploaded_at", "upload_batch").alias("_s")).schema["_s"].dataType)
+    upload = F.struct("uploaded_at", "upload_batch")
+    out = rows
+    for column, key in (("sku", "sku"), ("product_name", "name")):
+        least = (products.groupBy(folded_rtrim(F.col(key)).alias(f"_{key}_k"))
+                 .agg(F.min(F.struct(F.col("id"), added.alias("added_by"))).alias(f"_{key}_p")))
+        out = out.withColumn(f"_{key}_k", folded_rtrim(F.col(column))).join(least, f"_{key}_k", "left")
+    found = [F.when(F.col(f"_{k}_p.added_by").isNull() | (F.col(f"_{k}_p.added_by") < upload), F.col(f"_{k}_p.id"))
+             for k in ("sku", "name")]
+    return (out.withColumn("product_id", F.coalesce(*found).cast("bigint"))
+            .drop("_sku_k", "_name_k", "_sku_p", "_name_p"))
 
 
 def sales_upload_outcomes(uploads: DataFrame, sales: DataFrame, products: DataFrame,
@@ -183,6 +193,13 @@ def product_upload_outcomes(uploads: DataFrame, products: DataFrame, rate: float
         "uploaded_at", "status")
 
 
+def as_catalog_products(added: DataFrame, products: DataFrame) -> DataFrame:
+    """Products added by uploads shaped as stored products (sold by the unit, created at upload time)."""
+    defaults = {"unit_of_measure": F.lit("units"), "created_at": F.col("uploaded_at")}
+    return added.select(*[(F.col(name) if name in added.columns else defaults.get(name, F.lit(None)))
+                          .cast(dtype).alias(name) for name, dtype in products.dtypes])
+
+
 def bulk_load_sales(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Sale lines as the stored sales table keeps them: text trimmed; NULL,
     empty and numeric 0 replaced by defaults (quantity 1, discount 0, type

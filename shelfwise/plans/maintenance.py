@@ -6,12 +6,16 @@ also write the new table versions into a fresh folder ``out_root``."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import maintenance
-from shelfwise.sources.tables import read_table
-from shelfwise.sources.versions import write_version
+from shelfwise.operators import alerts, maintenance
+from shelfwise.plans.storefront import DEFAULT_ALERT_TIME
+from shelfwise.session import new_work_dir
+from shelfwise.sources.tables import read_table, table_path, write_table
+from shelfwise.sources.versions import exists, write_version
 
 
 def _products(spark, root):
@@ -41,14 +45,23 @@ def product_patch_apply(spark: SparkSession, root: str) -> DataFrame:
     return patched.select("id", *maintenance.EDITABLE_FIELDS)
 
 
+def _grown_log(spark: SparkSession, root: str, entries: DataFrame) -> DataFrame:
+    """The inventory log stored under ``root``, if any, and the entries of patches it doesn't have yet."""
+    path = table_path(root, "inventory_transactions")
+    if not exists(spark, path):
+        return entries
+    stored = spark.read.parquet(path)
+    return stored.unionByName(entries.join(stored.select("patch_id"), "patch_id", "left_anti"))
+
+
 def run_product_patches(spark: SparkSession, root: str, out_root: str) -> DataFrame:
-    """Write the patched product table and the stock adjustment log to a new
-    version; return the rejected patches with their reasons."""
+    """Write the patched product table and the log of stock adjustments, which
+    keeps the entries of earlier runs, to a new version; return the rejected patches with their reasons."""
     products = _products(spark, root)
     patches = read_table(spark, root, "product_patches")
     patched, rejected = maintenance.patch_products(products, patches)
     log = maintenance.stock_adjustment_log(products, patches)
-    write_version({"catalog_products": patched, "inventory_transactions": log}, out_root, root)
+    write_version({"catalog_products": patched, "inventory_transactions": _grown_log(spark, root, log)}, out_root, root)
     return rejected
 
 
@@ -101,3 +114,40 @@ def unknown_deactivations(spark: SparkSession, root: str) -> DataFrame:
     """Deactivation requests naming products that are not in the catalog."""
     _, unknown = maintenance.deactivate_products(_products(spark, root), _deactivation_ids(spark, root))
     return unknown
+
+
+def catalog_maintenance_run(spark: SparkSession, root: str, out_root: str | None = None,
+                            as_of: dt.datetime = DEFAULT_ALERT_TIME) -> DataFrame:
+    """Apply all pending catalog work and return the resulting catalog with its open and unread alerts.
+
+    Creations come first, then edits, deactivations, read marks and new
+    alerts, each on what the earlier steps left. Writes the new product, alert
+    and inventory log tables and ``rejected_changes`` (source, id, reason) to
+    ``out_root``."""
+    out_root = out_root or new_work_dir(spark, "maintenance")
+    requests, patches = read_table(spark, root, "catalog_requests"), read_table(spark, root, "product_patches")
+
+    def saved(df: DataFrame, name: str, folder: str = "work") -> DataFrame:
+        return spark.read.parquet(write_table(df, f"{out_root}/{folder}", name))
+
+    stored = _products(spark, root)
+    created, refused = maintenance.create_products(stored, requests)
+    catalog = saved(maintenance.append_products(stored, created), "with_created")
+    patched, bad_patches = maintenance.patch_products(catalog, patches)
+    final, unknown = maintenance.deactivate_products(patched, _deactivation_ids(spark, root))
+    log = _grown_log(spark, root, maintenance.stock_adjustment_log(catalog, patches))
+    rejected = [df.select(F.lit(source).alias("source"), F.col(key).alias("id"), "reason")
+                for source, df, key in (("creation", refused, "request_id"), ("edit", bad_patches, "patch_id"),
+                                        ("deactivation", unknown, "request_id"))]
+    write_version({"catalog_products": final, "inventory_transactions": log,
+                   "rejected_changes": rejected[0].unionByName(rejected[1]).unionByName(rejected[2])}, out_root, root)
+    final = read_table(spark, out_root, "catalog_products")
+    marked = saved(alerts.mark_alerts_read(read_table(spark, root, "stock_alerts"),
+                                           requests.filter(F.col("action") == "mark_alert_read")), "marked_alerts")
+    raised = alerts.generate_alerts(final, marked, as_of)
+    write_version({"stock_alerts": marked.unionByName(raised.select(marked.columns))}, out_root, root)
+    pending = (read_table(spark, out_root, "stock_alerts").filter(~F.col("is_resolved"))
+               .groupBy(F.col("product_id").alias("id"))
+               .agg(F.count(F.lit(1)).alias("open_alerts"), F.count_if(~F.col("is_read")).alias("unread_alerts")))
+    return (final.select("id", "sku", "name", "quantity_in_stock", "reorder_level", "is_active")
+            .join(pending, "id", "left").na.fill(0, ["open_alerts", "unread_alerts"]))

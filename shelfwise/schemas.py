@@ -57,6 +57,9 @@ CATALOG_REQUESTS = (
     "quantity_in_stock int, reorder_level int, reorder_quantity int, unit_of_measure string, "
     "weight_kg decimal(8,3)")
 
+# Uploaded CSV files with their whole text; kind is sales, products or till.
+UPLOADED_FILES = "file_id bigint, file_name string, kind string, uploaded_at timestamp_ntz, content string"
+
 # Name of each stored table and its schema.
 TABLES = {
     "product_categories": PRODUCT_CATEGORIES,
@@ -70,6 +73,7 @@ TABLES = {
     "stock_updates": STOCK_UPDATES,
     "stock_alerts": STOCK_ALERTS,
     "catalog_requests": CATALOG_REQUESTS,
+    "uploaded_files": UPLOADED_FILES,
 }
 
 # Clean sales and products files as the till cleaning job saves them (CSV).

@@ -51,3 +51,12 @@ def write_version(tables: dict[str, DataFrame], root: str, source_root: str | No
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
+
+
+def latest_table(spark: SparkSession, base: str, name: str) -> DataFrame | None:
+    """Table ``name`` of the newest version under ``base`` that holds it complete, or None."""
+    for version in reversed(list_versions(spark, base)):
+        path = f"{base.rstrip('/')}/v{version:06d}/{name}.parquet"
+        if exists(spark, f"{path}/_SUCCESS"):
+            return spark.read.parquet(path)
+    return None

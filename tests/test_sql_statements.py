@@ -5,11 +5,11 @@ import os
 
 import pytest
 
-from shelfwise.plans import (dashboard, exports, imports, maintenance, sql_statement, sql_statement_names, refresh,
-                             storefront)
+from shelfwise.plans import (dashboard, exports, imports, maintenance, planning, refresh, sql_statement,
+                             sql_statement_names, storefront)
 from tests.compare import assert_same_rows, duck
 
-MODULES = [dashboard, storefront, maintenance, imports, refresh, exports]
+MODULES = [dashboard, storefront, maintenance, imports, refresh, exports, planning]
 
 
 def job(name):
