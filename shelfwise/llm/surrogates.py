@@ -3,13 +3,16 @@
 A surrogate is made by a keyed permutation of the characters of one format, so
 equal values get equal surrogates everywhere and different ones different ones.
 What the permutation can't rule out (a surrogate that is a real value elsewhere,
-or that two formats share) is found by comparing all values, and drawn again."""
+or that two formats share) is found by comparing all values, and drawn again; after
+a few draws with more characters, so that a full format never lacks a free one."""
 
 from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,8 +25,39 @@ from shelfwise.llm.text import text_slices
 # Letters that may stand for each other: a surrogate keeps case, script, vowels and accents where they are.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
              "àáâäèéêëìíîïòóôöùúûü", "ÀÁÂÄÈÉÊËÌÍÎÏÒÓÔÖÙÚÛÜ", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "АЕИОУЭЮЯ",
-             "БВГДЖЗКЛМНПРСТФХЦЧШЩ", "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ"]
+             "БВГДЖЗКЛМНПРСТФХЦЧШЩ", "αεηιουω", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
+             "ãåæõøœąęėűů", "ÃÅÆÕØŒĄĘĖŰŮ", "çñßłšžčćńśźżřğş", "ÇÑŁŠŽČĆŃŚŹŻŘĞŞ", "ابتثجحخدذرزسشصضطظعغفقكلمنهوي",
+             "אבגדהוזחטיכלמנסעפצקרשת", "ךםןףץ", "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林高罗郑梁", "伟芳娜敏静丽强磊军洋勇艳杰娟涛明超秀霞平刚桂英华文玉红建国"]
 PLACE = {c: (a, i) for a in ALPHABETS for i, c in enumerate(a)}
+GROWS_AFTER = 1  # draws that keep a value's length
+
+
+@cache
+def _other_letters() -> dict[str, tuple[str, int]]:
+    """The letters of all further scripts: each may stand for those of its script and case."""
+    groups: dict[tuple, list[str]] = {}
+    for c in map(chr, range(128, 0x32000)):
+        if c.isalpha() and c not in PLACE:
+            script = unicodedata.name(c, "").split(" ")[0]
+            groups.setdefault((script, unicodedata.category(c), unicodedata.decomposition(c) == "", c > "\uffff"), []).append(c)
+    return {c: (alphabet, i) for alphabet in map("".join, groups.values()) for i, c in enumerate(alphabet)}
+
+
+def _place(c: str) -> tuple[str, int] | None:
+    """The letters or digits that may stand for a character, and its place among them."""
+    if c in PLACE or c < "\x80":
+        return PLACE.get(c)
+    if c.isdecimal():
+        value = unicodedata.decimal(c)
+        return "".join(chr(ord(c) - value + i) for i in range(10)), value
+    return _other_letters().get(c) if c.isalpha() else None
+
+
+def _longer(text: str, more: int) -> str:
+    """Repeat the last character that can change, ``more`` times."""
+    at = max((i for i, c in enumerate(text) if len((_place(c) or " ")[0]) > 1), default=None)
+    return text + "a" * more if at is None else text[:at] + text[at] * more + text[at:]
+
 
 # Titles and given names that tell the gender, in Latin and Cyrillic script.
 TITLES = {"Mr": "m", "Sir": "m", "Herr": "m", "Monsieur": "m", "Señor": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f",
@@ -83,8 +117,9 @@ class Surrogates:
                 values[i] = (values[i] + int.from_bytes(stream[n % 16 * 4:n % 16 * 4 + 4], "big")) % sizes[i]
         return values
 
-    def characters(self, text: str, label: str) -> str:
-        places = [(i, *PLACE[c]) for i, c in enumerate(text) if c in PLACE]
+    def characters(self, text: str, label: str, draw: int = 0) -> str:
+        text, label = _longer(text, max(0, draw - GROWS_AFTER)), f"{label}{draw}"
+        places = [(i, *found) for i, c in enumerate(text) if (found := _place(c))]
         out = list(text)
         moved = self._permute([n for *_, n in places], [len(a) for _, a, _ in places], label)
         for (i, alphabet, _), n in zip(places, moved):
@@ -95,7 +130,7 @@ class Surrogates:
         if kind == "email":
             local, domain = value.split("@", 1)
             site, top = domain.rsplit(".", 1)
-            return f"{self.characters(local, f'local{draw}')}@{self.characters(site, 'site')}.{top}"
+            return f"{self.characters(local, 'local', draw)}@{self.characters(site, 'site')}.{top}"
         if kind == "ip":
             octets = [int(x) for x in value.split(".")]
             if max(octets) < 256:
@@ -103,10 +138,10 @@ class Surrogates:
         if kind.startswith("name"):
             *given, last = value.split(" ")
             given = [self._given(g, kind[4:]) for g in given]
-            return " ".join([*given, self.characters(last, f"last{draw}")])
+            return " ".join([*given, self.characters(last, "last", draw)])
         head = re.match(r"\+\d{1,3}(?=[ .(-])", value)  # the country stays
         start = head.end() if head else 0
-        return value[:start] + self.characters(value[start:], f"{kind}{draw}")
+        return value[:start] + self.characters(value[start:], kind, draw)
 
     def _given(self, name: str, gender: str) -> str:
         script = "c" if "Ѐ" <= name[0] <= "ӿ" else ""
@@ -151,8 +186,8 @@ def _redrawn(docs: DataFrame, key: bytes, text: str) -> DataFrame | None:
             return fixed
         number += 1
         again = written(taken.mapInArrow(draw(number), schema), "surrogates")
-        drawn = written(drawn.join(taken, "value", "left_anti").union(again), "surrogates")
-        fixed = again if fixed is None else written(fixed.join(taken, "value", "left_anti").union(again), "redrawn")
+        drawn = written(drawn.join(taken, "value", "left_anti").unionByName(again), "surrogates")
+        fixed = again if fixed is None else written(fixed.join(taken, "value", "left_anti").unionByName(again), "redrawn")
 
 
 def replace_personal_data(docs: DataFrame, key: bytes, text: str = "text", name: str = "doc_id") -> DataFrame:

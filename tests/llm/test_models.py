@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import unicodedata
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -90,3 +91,14 @@ def test_surrogates_stay_distinct_where_there_is_little_room(spark):
     surrogates = Surrogates(b"key")
     assert len({surrogates.characters(f"{i:03}", "n") for i in range(1000)}) == 1000
     assert [k for *_, k in find_entities("1.2.3.4 and a@b.de")] == ["ip", "email"]
+
+
+def test_surrogates_exist_in_every_script_and_in_full_formats(spark):
+    # Made-up names: scripts of many kinds, and every surname that a capital and a vowel can form.
+    names = ["李明", "محمد", "דוד", "ひかり", "김철수", "Ññ"] + [a + b for a in "BCDFGHJKLMNPQRSTVWXYZ" for b in "aeiou"]
+    docs = spark.createDataFrame([(i, f"Dr {n} came") for i, n in enumerate(names)], "doc_id long, text string")
+    rows = sorted(replace_personal_data(docs, b"key").collect())
+    new = [r.entities[0].surrogate for r in rows]
+    assert len(set(new)) == len(names) and not {*new} & {*names}
+    script = lambda word: {unicodedata.name(c).split()[0] for c in word}
+    assert [script(n) for n in new] == [script(n) for n in names]
