@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.language_model import score_texts
 from shelfwise.llm.quality import train_quality
 from shelfwise.llm.secrets import find_secrets, train_secret_filter
-from shelfwise.llm.surrogates import Surrogates, find_entities, replace_personal_data
+from shelfwise.llm.surrogates import GIVEN, Surrogates, find_entities, replace_personal_data
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
@@ -102,3 +102,16 @@ def test_surrogates_exist_in_every_script_and_in_full_formats(spark):
     assert len(set(new)) == len(names) and not {*new} & {*names}
     script = lambda word: {unicodedata.name(c).split()[0] for c in word}
     assert [script(n) for n in new] == [script(n) for n in names]
+
+
+def test_later_mentions_of_a_person_get_the_matching_surrogate(spark):
+    # Made-up people.
+    texts = ["Dr Anna Smith came. Smith said so, and Anna left. SMITH!", "My name is Zebulon Pike. Pike it is.",
+             "Write to orla.quill@mail.example: Orla Quill knows.", "Dr J. Smith and Joshua B. Krone met Krone's son.", "Dr 李明 came. 李明说"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in sorted(replace_personal_data(docs, b"key").collect())]
+    given, last = re.match(r"Dr (\S+) (\S+) came", got[0]).groups()
+    assert got[0] == f"Dr {given} {last} came. {last} said so, and {given} left. {last.upper()}!"
+    assert got[3].split(" and ")[0].split()[-1] == last
+    assert not re.search("Anna|Smith|SMITH|Zebulon|Pike|Orla|Quill|Joshua|Krone|李明", " ".join(got))
+    assert len({n for names in GIVEN.values() for n in names}) == sum(map(len, GIVEN.values()))
