@@ -1,6 +1,7 @@
 """Finds credentials in texts, with a random forest that removes false positives.
 
-Candidates are long runs of key-like characters. The forest has learned from
+Candidates are long runs of key-like characters, and whatever is given as the
+value of a password, token or key. The forest has learned from
 labelled findings which of them are secrets: by length, character transitions,
 how much of them consists of known words, the path, and the words around them."""
 
@@ -20,12 +21,27 @@ from pyspark.sql.types import StructType
 from shelfwise.llm.frames import without
 from shelfwise.llm.text import text_slices
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*\d)[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+# A value behind a sign or verb, in quotes or up to white space, and the names that make it a candidate at any length from 4.
+VALUE = re.compile(r"(?:[:=]>?|(?<=[A-Za-z] )(?:is|was)\b:?)\s{0,3}(?:\"(?P<double>[^\"\n]{4,200})\"|'(?P<single>[^'\n]{4,200})'|(?P<bare>[^\s\"']{3,}[^\s\"'.,;)\]}]))")
+NAMED = re.compile(r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|key|auth|credential)s?(?:[_-]\w{1,20})?[\"'\]]{0,2}\s{0,3}$", re.IGNORECASE)
 NEAR = 60  # characters around a candidate in which neighbouring words are read
 _WORD = re.compile(r"[^\W\d_]{2,}")
 BINS, TREES, DEPTH, BAG = 32, 40, 8, 4000
 
 
+def find_candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of each candidate, in order; where two overlap, the named value counts."""
+    named = [m.span(m.lastgroup) for m in VALUE.finditer(text) if NAMED.search(text, max(0, m.start() - 40), m.start())]
+    found, i = list(named), 0
+    for m in CANDIDATE.finditer(text):
+        while i < len(named) and named[i][1] <= m.start():
+            i += 1
+        if i == len(named) or named[i][0] >= m.end():
+            found.append(m.span())
+    return sorted(found)
+
+
 def _classes(value: str) -> np.ndarray:
     """The class of each character: digit, small letter, capital, other."""
     codes = np.frombuffer(value.encode("ascii", "replace"), np.uint8)
@@ -147,9 +163,9 @@ def find_secrets(docs: DataFrame, model: SecretFilter, text: str = "text", path:
             paths = part.rows.column(path).to_pylist() if path else [""] * len(texts)
             places, findings = [], []
             for row, (t, where) in enumerate(zip(texts, paths)):
-                for m in CANDIDATE.finditer(t or ""):
-                    places.append((row, m.start(), m.end()))
-                    findings.append((m[0], t[max(0, m.start() - NEAR):m.start()], t[m.end():m.end() + NEAR], str(where or "")))
+                for a, b in find_candidates(t or ""):
+                    places.append((row, a, b))
+                    findings.append((t[a:b], t[max(0, a - NEAR):a], t[b:b + NEAR], str(where or "")))
             lists, counts = [[] for _ in texts], [0] * len(texts)
             for (row, a, b), score in zip(places, shared.value.score(findings)):
                 counts[row] += 1

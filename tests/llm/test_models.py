@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.language_model import score_texts
 from shelfwise.llm.quality import train_quality
-from shelfwise.llm.secrets import find_secrets, train_secret_filter
+from shelfwise.llm.secrets import find_candidates, find_secrets, train_secret_filter
 from shelfwise.llm.surrogates import GIVEN, Surrogates, find_entities, replace_personal_data
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
@@ -115,3 +115,20 @@ def test_later_mentions_of_a_person_get_the_matching_surrogate(spark):
     assert got[3].split(" and ")[0].split()[-1] == last
     assert not re.search("Anna|Smith|SMITH|Zebulon|Pike|Orla|Quill|Joshua|Krone|李明", " ".join(got))
     assert len({n for names in GIVEN.values() for n in names}) == sum(map(len, GIVEN.values()))
+
+
+def test_short_passwords_and_keys_without_digits_are_found(spark):
+    # Made-up credentials.
+    rng = random.Random(3)
+    password = lambda: "".join(rng.choices("abcdefgh", k=4)) + "!" + "".join(rng.choices("RSTUV@#59", k=5))
+    key = lambda: "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=20))
+    labelled = [(make(), f'the {name} = "', '" here', "src", 1) for _ in range(150) for make, name in ((password, "password"), (key, "key"))]
+    labelled += [(sentence(rng, 1) + "ed", f"the {name}: ", " here", "src", 0) for _ in range(150) for name in ("password", "key")]
+    model = train_secret_filter(spark.createDataFrame(labelled, "value string, before string, after string, path string, label int"))
+    secrets = [password(), key()]
+    texts = [f'the password = "{secrets[0]}" here', f'the key = "{secrets[1]}" here', "the password: anthered here"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted(find_secrets(docs, model).collect())
+    assert [[r.text[x.start:x.end] for x in r.secrets] for r in got] == [[secrets[0]], [secrets[1]], []]
+    for text, value in (("DB_PASSWORD=hunter2!", "hunter2!"), ('{"api_key": "a b#c"}', "a b#c"), ("my password is Tr0ub4dor.", "Tr0ub4dor")):
+        assert [text[a:b] for a, b in find_candidates(text)] == [value]
