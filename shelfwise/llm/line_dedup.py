@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from shelfwise.llm.frames import without
 
 # Behind a line break, or behind the white space after a sentence: a paragraph kept on one line has lines as well.
-LINE_END = r"(?<=\n)|(?<=[.!?] )"
+# Blank lines belong to the line before them.
+LINE_END = r"(?:(?<=\n)|(?<=[.!?] ))(?![ \t\r]*+\n)"
 
 
 def _once(df: DataFrame, value: Column, name: str, *columns: str) -> DataFrame:
@@ -22,7 +23,7 @@ def _once(df: DataFrame, value: Column, name: str, *columns: str) -> DataFrame:
 
 
 def _windows(lines: DataFrame, window: int, min_chars: int) -> DataFrame:
-    """Start and hash of each window; of a shorter text, the one window that holds it all."""
+    """Start, end and hash of each window; of a shorter text, the one window that holds it all."""
     # White space at the ends of a line doesn't tell lines apart.
     trimmed = F.transform("lines", lambda x: F.trim(F.translate(x, "\r\n\t", "   ")))
     hashed = F.transform(trimmed, lambda x: F.struct(F.xxhash64(x).alias("a"), F.hash(x).alias("b"),
@@ -31,13 +32,23 @@ def _windows(lines: DataFrame, window: int, min_chars: int) -> DataFrame:
 
     def one(start: Column) -> Column:
         parts = [F.get("hashed", start + i) for i in range(window)]
-        return F.struct(start.alias("start"), F.xxhash64(*[x["a"] for x in parts]).alias("h1"),
-                        F.hash(*[x["b"] for x in parts]).alias("h2"),
-                        sum((F.coalesce(x["n"], F.lit(0)) for x in parts), F.lit(0)).alias("n"))
+        n = sum((F.coalesce(x["n"], F.lit(0)) for x in parts), F.lit(0))
+        return F.when(n >= min_chars, F.struct(
+            start.alias("start"), (start + window).alias("end"), F.xxhash64(*[x["a"] for x in parts]).alias("h1"),
+            F.hash(*[x["b"] for x in parts]).alias("h2"), n.alias("n"))).otherwise(longer(start))
+
+    def longer(start: Column) -> Column:
+        # All lines but the first and last hold a character, so this many reach the floor.
+        following = F.slice("hashed", start + 1, max(window, min_chars) + 2)
+        nothing = F.struct(start.alias("start"), start.alias("end"), F.lit(0).cast("long").alias("h1"), F.lit(0).alias("h2"), F.lit(0).alias("n"))
+        return F.aggregate(following, nothing, lambda w, x: F.when((w["n"] >= min_chars) & (w["end"] - start >= window), w).otherwise(F.struct(
+            w["start"].alias("start"), (w["end"] + 1).alias("end"), F.xxhash64(w["h1"], x["a"]).alias("h1"),
+            F.hash(w["h2"], x["b"]).alias("h2"), (w["n"] + x["n"]).alias("n"))))
 
     hashes = _once(lines, hashed, "hashed", "key", "version")
-    return (hashes.select("key", "version", F.inline(F.transform(starts, one)))
-            .where(F.col("n") >= min_chars).drop("n"))
+    windows = hashes.select("key", "version", F.size("hashed").alias("size"), F.inline(F.transform(starts, one)))
+    whole = (F.col("start") == 0) & (F.col("end") >= F.col("size")) & (F.col("n") > 0)
+    return windows.where((F.col("n") >= min_chars) | whole).drop("n", "size")
 
 
 def drop_repeated_lines(docs: DataFrame, window: int = 3, min_chars: int = 40, text: str = "text",
@@ -46,8 +57,9 @@ def drop_repeated_lines(docs: DataFrame, window: int = 3, min_chars: int = 40, t
 
     A line ends at a line break or a sentence end. The first occurrence, by
     ``key`` and then place in the text, stays; later ones go, in the same text
-    as well. Windows under ``min_chars`` characters don't count, for short ones
-    repeat by chance. Kept text is unchanged, byte for byte.
+    as well. Short passages repeat by chance, so a window under ``min_chars``
+    characters takes in the lines behind it until it has them; a whole text that
+    is shorter counts as it is. Kept text is unchanged, byte for byte.
 
     Every row stays: a text that only repeats others becomes empty, null stays
     null. Rows that share both key and text are one document and get the same
@@ -62,14 +74,14 @@ def drop_repeated_lines(docs: DataFrame, window: int = 3, min_chars: int = 40, t
     repeated = (places.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count("*").alias("n"))
                 .where("n > 1").drop("n"))
     later = places.join(repeated, ["h1", "h2"]).where(~place.eqNullSafe(F.col("first")))
-    removed = later.groupBy("key", "version").agg(F.array_sort(F.collect_set("start")).alias("starts"))
+    removed = later.groupBy("key", "version").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
-    # Starts at most a window apart cover one stretch.
-    starts = F.col("starts")
-    begins = F.filter(starts, lambda s, i: (i == 0) | (s - F.get(starts, i - 1) > window))
-    ends = F.filter(starts, lambda s, i: (i == F.size(starts) - 1) | (F.get(starts, i + 1) - s > window))
+    # Windows that touch or overlap cover one stretch; a later one never ends earlier.
+    spans = F.col("spans")
+    begins = F.transform(F.filter(spans, lambda s, i: (i == 0) | (s["start"] > F.get(spans, i - 1)["end"])), lambda s: s["start"])
+    ends = F.transform(F.filter(spans, lambda s, i: (i == F.size(spans) - 1) | (F.get(spans, i + 1)["start"] > s["end"])), lambda s: s["end"])
     merged = removed.select(F.col("key").alias("k"), F.col("version").alias("v"), begins.alias("begins"),
-                            F.transform(ends, lambda e: e + window).alias("ends"))
+                            ends.alias("ends"))
     joined = own.join(merged, F.col("key").eqNullSafe(F.col("k")) & (F.col("version") == F.col("v")), "left")
     joined = _once(joined, split, "lines", "row", "begins", "ends")
     n = F.size("lines")

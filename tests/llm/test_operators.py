@@ -97,6 +97,13 @@ def test_line_dedup_equals_plain_version(spark):
     assert len(got) == docs.count() and drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_line_dedup_finds_copies_of_short_lines(spark):
+    poem = "".join(f"w{i} go.\n\n" for i in range(30))
+    docs = spark.createDataFrame(list(enumerate([poem, poem, f"Another start here.\n{poem}", "So it is.", "So it is.", "Yes. No. Yes. So it is."])), "doc_id long, text string")
+    got = [r.text for r in sorted(drop_repeated_lines(docs).collect())]
+    assert got == [poem, "", "Another start here.\n", "So it is.", "", "Yes. No. Yes. So it is."]
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     rng, texts = random.Random(4), []
     for group in range(6):
