@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.frames import attach_scalars
+from shelfwise.session import new_work_dir
 
 # Sub-bands per doubling of a value: chunks are about 4% wide in value.
 BANDS_PER_OCTAVE = 16
@@ -65,6 +66,27 @@ def global_row_number(df: DataFrame, order: list[Column], chunk: Column,
     return _with_offsets(df, chunk, F.lit(1).cast("bigint"), order, out)
 
 
+def number_rows(df: DataFrame, order: list[Column], out: str = "row_number", columns: list[str] | None = None) -> DataFrame:
+    """Add ``out`` = 1-based position of each row in ``order`` over the whole frame, whatever the values to order by.
+
+    Spark samples the rows for range boundaries; every range is sorted by a task
+    of its own and written to the work folder, and a row's number is its place
+    in its range after the counts of the ranges before (one row per range).
+    ``order`` must be a total order up to equal rows. ``columns`` are the ones to
+    keep (by default all)."""
+    path = f"{new_work_dir(df.sparkSession, 'numbered')}/rows"
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The id holds the range in its upper bits and the place in it, from 0, in the lower 33.
+    ranges.select(*(columns or df.columns), F.monotonically_increasing_id().alias("_at")).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path).withColumn("_range", F.shiftright("_at", 33))
+    sizes = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    place = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    return (rows.join(F.broadcast(offsets), "_range").withColumn(out, (F.col("_offset") + place + 1).cast("bigint"))
+            .drop("_range", "_at", "_offset"))
+
+
 def with_linear_band(df: DataFrame, value: Column, out: str, buckets: int = 1024) -> DataFrame:
     """Add chunk key ``out``: ``value`` (a number or timestamp) cut into
     ``buckets`` equal-width ranges between its minimum and maximum.
