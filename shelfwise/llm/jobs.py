@@ -8,11 +8,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.byte_bpe import decode, encode
 from shelfwise.llm.decontamination import find_contamination
+from shelfwise.llm.hard_negatives import mine_hard_negatives
 from shelfwise.llm.language_model import score_texts
 from shelfwise.llm.line_dedup import drop_repeated_lines
 from shelfwise.llm.near_duplicates import keep_one_of_each, link_near_duplicates
@@ -20,6 +21,7 @@ from shelfwise.llm.nearest import top_matches
 from shelfwise.llm.quality import train_quality
 from shelfwise.llm.secrets import find_secrets, train_secret_filter
 from shelfwise.llm.sharding import interleave
+from shelfwise.llm.substring_dedup import drop_repeated_passages
 from shelfwise.llm.surrogates import replace_personal_data
 from shelfwise.sources.tables import table_path
 
@@ -100,12 +102,16 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
                          "base_score", "score")
 
 
+def in_steps(vector: str) -> Column:
+    """A vector with its components in whole steps of 1/256; null if one of them is null or not finite."""
+    return F.when(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))),
+                  F.transform(vector, lambda x: F.floor(x.cast("double") * 256)))
+
+
 def best_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The five vectors nearest to every fiftieth one, by the inner product of their components in steps of 1/256."""
     vectors = read(spark, folder, "embeddings")
-    steps = F.when(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))),
-                   F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)))
-    found = top_matches(vectors.select("vec_id", steps.alias("embedding")), F.col("vec_id") % 50 == 0)
+    found = top_matches(vectors.select("vec_id", in_steps("embedding").alias("embedding")), F.col("vec_id") % 50 == 0)
     return found.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
 
 
@@ -120,3 +126,16 @@ def secrets_in_texts(spark: SparkSession, folder: str, labelled: DataFrame) -> D
     docs = read(spark, folder, "documents").select("doc_id", "source", "text")
     found = find_secrets(docs, train_secret_filter(labelled), path="source")
     return found.select("doc_id", "n_candidates", F.size("secrets").alias("n_secrets"), "secrets")
+
+
+def hard_negatives(labelled: DataFrame) -> DataFrame:
+    """Training triples for every hundredth vector: its best matches of the same label, each with the vectors of
+    other labels that score at least four fifths as high but no higher."""
+    return mine_hard_negatives(labelled.select("vec_id", "label", in_steps("embedding").alias("embedding")), F.col("vec_id") % 100 == 0)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in passages of an earlier one, with a digest of the words that stay."""
+    left = drop_repeated_passages(read(spark, folder, "documents").select("doc_id", "text"))
+    kept = F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(kept, " "), 256).alias("kept_sha256"))

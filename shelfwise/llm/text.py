@@ -21,16 +21,19 @@ _LONG_WORD = 4096
 _BASE = 0x9E3779B97F4A7C15
 
 
-def byte_table(separators: Iterable[int]) -> np.ndarray:
-    """For each byte the value it counts as: 0 for separators, A-Z as a-z."""
+def byte_table(separators: Iterable[int], fold: bool = True) -> np.ndarray:
+    """For each byte the value it counts as: 0 for separators and, with ``fold``, A-Z as a-z."""
     table = np.arange(256, dtype=np.uint8)
-    table[65:91] += 32
+    table[0] = 0xFF  # no byte of UTF-8, so a zero byte can be part of a word
+    if fold:
+        table[65:91] += 32
     table[list(separators)] = 0
     return table
 
 
 # Words between ASCII white space.
 SPACED = byte_table([0x20, *range(0x09, 0x0E)])
+SPACED_CASED = byte_table([0x20, *range(0x09, 0x0E)], fold=False)
 # Words of ASCII letters, digits and all non-ASCII characters.
 ALPHANUMERIC = byte_table([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 
