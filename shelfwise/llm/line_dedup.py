@@ -16,7 +16,7 @@ from shelfwise.llm.frames import without, written
 # is e, s or not ASCII: two copies of a part of a long sentence soon come to the same places.
 LINE = (r"(?s)(?=.)(?:[^\n ]*+(?<![.!?]) ){0,6}+(?:[^\n ]*+(?<![.!?es]|[^\x00-\x7F]) )*+[^\n ]*+"
         r"(?: (?:[ \t\r]*+\n)*+|\n(?:[ \t\r]*+\n)*+|\z)")
-FREQUENT = 1000  # windows that are joined by broadcast
+FREQUENT = 1000  # windows whose first place is told to all tasks
 
 
 def _once(df: DataFrame, value: Column, name: str, *columns: str) -> DataFrame:
@@ -79,17 +79,16 @@ def drop_repeated_lines(docs: DataFrame, window: int = 3, min_chars: int = 40, t
         "key", "version", F.greatest(F.size("lines"), F.lit(0)).alias("n_lines"),
         _windows(window, min_chars).alias("windows")), "windows")
     places = hashes.select("key", "version", F.inline("windows")).drop("n")
-    # Windows that are frequent in a part of the texts would overload a task: only their first place is looked for, and
-    # it meets the others by broadcast. Which ones these are makes no difference to the result.
+    # Windows that are frequent in a part of the texts would overload a task: their first place is looked for
+    # beforehand and told to the others. Which ones these are makes no difference to the result.
     part = places.where(F.pmod(F.xxhash64("key", "version"), F.lit(32)) == 0).groupBy("h").count()
-    frequent = written(part.where("count > 1").orderBy(F.desc("count"), "h").limit(FREQUENT).select("h"), "frequent")
+    frequent = [r.h for r in part.where("count > 1").orderBy(F.desc("count"), "h").limit(FREQUENT).collect()]
     place = F.struct("key", "version", "start")
-    common = places.join(F.broadcast(frequent), "h")
-    first = common.groupBy("h").agg(F.min(place).alias("first"))
-    order = Window.partitionBy("h").orderBy("key", "version", "start")
-    rest = places.join(F.broadcast(frequent), "h", "left_anti").withColumn("nth", F.dense_rank().over(order))
-    span = [F.col("key"), F.col("version"), F.struct("start", "end").alias("span"), F.lit(0).alias("n_lines")]
-    later = rest.where("nth > 1").select(*span).unionByName(common.join(F.broadcast(first), "h").where(place > F.col("first")).select(*span))
+    first = places.where(F.col("h").isin(frequent)).groupBy("h").agg(F.min(place).alias("first"))
+    known = places.join(F.broadcast(first), "h", "left").withColumn("repeats", place > F.col("first")).drop("first")
+    order = Window.partitionBy("h", F.when(F.col("repeats").isNotNull(), F.xxhash64(place))).orderBy("key", "version", "start")
+    later = (known.withColumn("nth", F.dense_rank().over(order)).where(F.coalesce("repeats", F.col("nth") > 1))
+             .select("key", "version", F.struct("start", "end").alias("span"), F.lit(0).alias("n_lines")))
     facts = (later.unionByName(hashes.select("key", "version", "n_lines"), allowMissingColumns=True)
              .groupBy(F.col("key").alias("k"), F.col("version").alias("v"))
              .agg(F.array_sort(F.collect_set("span")).alias("spans"), F.max("n_lines").alias("n_lines")))
