@@ -127,12 +127,3 @@ def chunked_lag(df: DataFrame, key: str, order: str, value: str, out: str) -> Da
     return (d.join(prev, [key, "_band"], "left")
             .withColumn(out, F.when(F.col("_pos") == 1, F.col("_prev")).otherwise(F.col("_lag")))
             .drop("_band", "_lag", "_pos", "_prev"))
-
-
-def string_order_key(text: Column, prefix_bytes: int = 7) -> Column:
-    """A number that never decreases along the byte order of ``text``: its
-    first bytes read as one big-endian integer (strings sharing that prefix
-    share the number). Use it with :func:`with_linear_band` to chunk rows
-    ordered by a string."""
-    head = F.hex(F.substring(F.encode(text, "UTF-8"), 1, prefix_bytes))
-    return F.conv(F.rpad(head, prefix_bytes * 2, "0"), 16, 10).cast("decimal(20,0)").cast("double")

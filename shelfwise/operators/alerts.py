@@ -92,6 +92,12 @@ def alert_summary(alerts: DataFrame) -> DataFrame:
         F.count_if(F.col("alert_type") == "low_stock").cast("bigint").alias("low_stock"))
 
 
+def pending_alerts(alerts: DataFrame) -> DataFrame:
+    """Per product id its open alerts and how many of them are unread."""
+    return (alerts.filter(~F.col("is_resolved")).groupBy(F.col("product_id").alias("id"))
+            .agg(F.count(F.lit(1)).alias("open_alerts"), F.count_if(~F.col("is_read")).alias("unread_alerts")))
+
+
 def mark_alerts_read(alerts: DataFrame, alert_ids: DataFrame) -> DataFrame:
     """The alert table with ``is_read`` set on every alert named in
     ``alert_ids`` (column ``alert_id``); unknown ids are ignored."""

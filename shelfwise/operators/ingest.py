@@ -5,8 +5,8 @@ Uploaded files arrive as text rows (``upload_batch``, ``row_no``,
 ``uploaded_at`` plus the header columns of their layout). Every import is one
 set-based plan: normalise fields, resolve products with equi-joins, decide
 new versus duplicate keys with per-key minimums (partial aggregation, so a
-hot key never lands on one task), and number new rows with a chunked global
-row number.
+hot key never lands on one task), and number new rows over ranges sampled from
+the data.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.frames import attach_scalars
 from shelfwise.functions.numbers import USD_TO_INR, leading_decimal, leading_integer, money
-from shelfwise.functions.ordering import global_row_number, with_linear_band
+from shelfwise.functions.ordering import number_rows
 from shelfwise.functions.text import first_nonempty, folded_rtrim, sku_key
 from shelfwise.operators.classify import abc_analysis, stock_velocity_classes
 from shelfwise.schemas import CUSTOMER_TYPES
@@ -45,8 +45,7 @@ def _number_or(text: Column, default, parse) -> Column:
 
 def _numbered(rows: DataFrame, out: str) -> DataFrame:
     """Number ``rows`` 1, 2, ... in upload order over the whole frame."""
-    banded = with_linear_band(rows, F.col("uploaded_at"), "_band")
-    return global_row_number(banded, [F.col(c) for c in UPLOAD_ORDER], chunk=F.col("_band"), out=out).drop("_band")
+    return number_rows(rows, [F.col(c) for c in UPLOAD_ORDER], out)
 
 
 def normalize_sales_upload(raw: DataFrame, default_date: dt.date = DEFAULT_UPLOAD_DATE,
@@ -183,7 +182,7 @@ def product_upload_outcomes(uploads: DataFrame, products: DataFrame, rate: float
     rows = rows.join(winners, ["upload_batch", "row_no"], "left")
     status = F.when(~F.col("_valid"), "skipped").when(F.col("_won"), "inserted").otherwise("duplicate")
     rows = rows.withColumn("status", status).drop("_valid", "_won", "_key")
-    added = _numbered(rows.filter(F.col("status") == "inserted"), "_n")
+    added = _numbered(rows.filter(F.col("status") == "inserted").select(*UPLOAD_ORDER), "_n")
     top = products.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_id"))
     added = attach_scalars(added, top).select(
         "upload_batch", "row_no", (F.col("_max_id") + F.col("_n")).cast("bigint").alias("id"))

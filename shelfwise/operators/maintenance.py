@@ -74,17 +74,15 @@ def create_products(products: DataFrame, requests: DataFrame) -> tuple[DataFrame
     return new, rejected
 
 
-def append_products(products: DataFrame, new: DataFrame, created_at=None) -> DataFrame:
-    """The product table with ``new`` rows appended (missing columns NULL)."""
-    cols = []
-    for name, dtype in products.dtypes:
-        if name in new.columns:
-            cols.append(F.col(name).cast(dtype).alias(name))
-        elif name == "created_at" and created_at is not None:
-            cols.append(F.lit(created_at).cast(dtype).alias(name))
-        else:
-            cols.append(F.lit(None).cast(dtype).alias(name))
-    return products.unionByName(new.select(*cols))
+def as_products(new: DataFrame, products: DataFrame) -> DataFrame:
+    """``new`` rows shaped as stored products (missing columns NULL)."""
+    return new.select(*[(F.col(name) if name in new.columns else F.lit(None)).cast(dtype).alias(name)
+                        for name, dtype in products.dtypes])
+
+
+def append_products(products: DataFrame, new: DataFrame) -> DataFrame:
+    """The product table with ``new`` rows appended."""
+    return products.unionByName(as_products(new, products))
 
 
 def _accepted_patches(products: DataFrame, patches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -181,8 +179,9 @@ def _allowed(column: str, values: list[str]) -> Column:
 
 def _repeated_rows(df: DataFrame, column: str, text: bool) -> DataFrame:
     """One-row count of the rows whose value occurs more than once."""
-    key = folded_rtrim(F.col(column)) if text else F.col(column)
-    counts = df.filter(F.col(column).isNotNull()).groupBy(key.alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    if text:  # comparing as the database does is slow, so only distinct values are
+        counts = counts.groupBy(folded_rtrim(F.col("_k")).alias("_k")).agg(F.sum("_n").alias("_n"))
     return counts.agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("v"))
 
 
@@ -208,8 +207,10 @@ def check_constraints(products: DataFrame, categories: DataFrame, suppliers: Dat
         F.count_if(F.col("category_id").isNotNull() & F.col("_cat_ok").isNull()).alias("fk_cat"),
         F.count_if(F.col("supplier_id").isNotNull() & F.col("_sup_ok").isNull()).alias("fk_sup"))
     s = _flag_known(sales.select("product_id", "customer_type"), "product_id", products, "_known")
-    sales_counts = s.agg(F.count_if(_allowed("customer_type", CUSTOMER_TYPES)).alias("enum_ctype"),
-                         F.count_if(F.col("product_id").isNotNull() & F.col("_known").isNull()).alias("fk_product"))
+    orphan = F.count_if(F.col("product_id").isNotNull() & F.col("_known").isNull()).alias("fk_product")
+    per_type = s.groupBy("customer_type").agg(F.count(F.lit(1)).alias("_n"), orphan)
+    sales_counts = per_type.agg(F.coalesce(F.sum(F.when(_allowed("customer_type", CUSTOMER_TYPES), F.col("_n"))), F.lit(0)).alias("enum_ctype"),
+                                F.coalesce(F.sum("fk_product"), F.lit(0)).alias("fk_product"))
     a = _flag_known(alerts.select("product_id", "alert_type", "severity"), "product_id", products, "_known")
     alert_counts = a.agg(F.count_if(_allowed("alert_type", ALERT_TYPES)).alias("enum_type"),
                          F.count_if(_allowed("severity", SEVERITIES)).alias("enum_severity"),

@@ -14,7 +14,7 @@ from shelfwise.operators import ingest, seeding
 from shelfwise.operators.classify import abc_analysis
 from shelfwise.session import new_work_dir
 from shelfwise.sources.tables import read_table
-from shelfwise.sources.versions import write_version
+from shelfwise.sources.versions import begin_version, saved, write_version
 
 SEED_COLUMNS = ["id", "sku", "name", "category_id", "supplier_id", "unit_price", "cost_price",
                 "quantity_in_stock", "reorder_level", "reorder_quantity", "is_active"]
@@ -37,17 +37,17 @@ def upload_import_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_sales_upload_import(spark: SparkSession, root: str, out_root: str) -> DataFrame:
-    """Append the new upload rows to a new sales table version under
-    ``out_root``; return the per-batch report."""
+    """Add the new upload rows to the sales table; ``out_root`` then has the
+    grown table. Returns the per-batch report."""
     sales = read_table(spark, root, "sale_records")
     outcomes = ingest.sales_upload_outcomes(read_table(spark, root, "sales_uploads"), sales,
                                             read_table(spark, root, "catalog_products"))
-    outcomes.write.mode("errorifexists").parquet(f"{out_root}/upload_outcomes.parquet")
-    saved = spark.read.parquet(f"{out_root}/upload_outcomes.parquet")
-    appended = ingest.as_sale_records(ingest.appended_sales(saved).join(
-        saved.select("upload_batch", "row_no", "uploaded_at"), ["upload_batch", "row_no"]), sales)
-    write_version({"sale_records": sales.unionByName(appended)}, out_root, root)
-    return ingest.import_report(saved)
+    begin_version(spark, out_root, root)
+    outcomes = saved(outcomes, f"{out_root}/work/upload_outcomes.parquet")
+    appended = ingest.as_sale_records(ingest.appended_sales(outcomes).join(
+        outcomes.select("upload_batch", "row_no", "uploaded_at"), ["upload_batch", "row_no"]), sales)
+    write_version({}, out_root, root, {"sale_records": appended})
+    return ingest.import_report(outcomes)
 
 
 def _product_outcomes(spark, root):
@@ -55,10 +55,18 @@ def _product_outcomes(spark, root):
                                           read_table(spark, root, "catalog_products"))
 
 
-def product_upload_import(spark: SparkSession, root: str) -> DataFrame:
-    """New products added from the uploaded catalog files."""
-    return (_product_outcomes(spark, root).filter(F.col("status") == "inserted")
-            .drop("status", "uploaded_at"))
+def product_upload_import(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """New products added from the uploaded catalog files.
+
+    ``out_root`` then has the grown product table, and ``import_report`` with
+    the rows inserted, duplicate and skipped per file."""
+    out_root = out_root or new_work_dir(spark, "product-import")
+    begin_version(spark, out_root, root)
+    outcomes = saved(_product_outcomes(spark, root), f"{out_root}/work/outcomes.parquet")
+    added = outcomes.filter(F.col("status") == "inserted")
+    write_version({"import_report": ingest.import_report(outcomes)}, out_root, root,
+                  {"catalog_products": ingest.as_catalog_products(added, read_table(spark, root, "catalog_products"))})
+    return added.drop("status", "uploaded_at")
 
 
 def product_upload_report(spark: SparkSession, root: str) -> DataFrame:
@@ -88,6 +96,12 @@ def classification_writeback(spark: SparkSession, root: str) -> DataFrame:
         "id", "abc_class", "stock_classification")
 
 
+def run_classification_writeback(spark: SparkSession, root: str, out_root: str) -> None:
+    """Write the product table with freshly computed classes to ``out_root``."""
+    write_version({"catalog_products": ingest.classification_writeback(read_table(spark, root, "catalog_products"),
+                                                                       read_table(spark, root, "sale_records"))}, out_root, root)
+
+
 def store_seed(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The seeding run's tables and its per-step report: upsert the catalog,
     bulk-load sales against it, write classes computed from the loaded sales."""

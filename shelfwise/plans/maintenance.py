@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from shelfwise.operators import alerts, maintenance
 from shelfwise.plans.storefront import DEFAULT_ALERT_TIME
 from shelfwise.session import new_work_dir
-from shelfwise.sources.tables import read_table, table_path, write_table
-from shelfwise.sources.versions import exists, write_version
+from shelfwise.sources.tables import read_table
+from shelfwise.sources.versions import begin_version, saved, table_locations, write_version
+
+LOG = "inventory_transactions"
 
 
 def _products(spark, root):
@@ -33,9 +35,9 @@ def run_product_creation(spark: SparkSession, root: str, out_root: str) -> tuple
     accepted rows and the rejected requests with their reasons."""
     products = _products(spark, root)
     new, rejected = maintenance.create_products(products, read_table(spark, root, "catalog_requests"))
-    new.write.mode("errorifexists").parquet(f"{out_root}/created_products.parquet")
-    created = spark.read.parquet(f"{out_root}/created_products.parquet")
-    write_version({"catalog_products": maintenance.append_products(products, created)}, out_root, root)
+    begin_version(spark, out_root, root)
+    created = saved(new, f"{out_root}/work/created_products.parquet")
+    write_version({}, out_root, root, {"catalog_products": maintenance.as_products(created, products)})
     return created, rejected
 
 
@@ -45,29 +47,39 @@ def product_patch_apply(spark: SparkSession, root: str) -> DataFrame:
     return patched.select("id", *maintenance.EDITABLE_FIELDS)
 
 
-def _grown_log(spark: SparkSession, root: str, entries: DataFrame) -> DataFrame:
-    """The inventory log stored under ``root``, if any, and the entries of patches it doesn't have yet."""
-    path = table_path(root, "inventory_transactions")
-    if not exists(spark, path):
-        return entries
-    stored = spark.read.parquet(path)
-    return stored.unionByName(entries.join(stored.select("patch_id"), "patch_id", "left_anti"))
+def stored_log(spark: SparkSession, root: str) -> DataFrame | None:
+    """The inventory log that the runs up to ``root`` have written, if any."""
+    paths = table_locations(spark, root).get(LOG)
+    return spark.read.parquet(*paths) if paths else None
+
+
+def _new_entries(spark: SparkSession, root: str, entries: DataFrame) -> DataFrame:
+    """The entries of patches that the stored log doesn't have yet."""
+    stored = stored_log(spark, root)
+    return entries if stored is None else entries.join(stored.select("patch_id"), "patch_id", "left_anti")
 
 
 def run_product_patches(spark: SparkSession, root: str, out_root: str) -> DataFrame:
-    """Write the patched product table and the log of stock adjustments, which
-    keeps the entries of earlier runs, to a new version; return the rejected patches with their reasons."""
+    """Write the patched product table, add this run's stock adjustments to the
+    inventory log; return the rejected patches with their reasons."""
     products = _products(spark, root)
     patches = read_table(spark, root, "product_patches")
     patched, rejected = maintenance.patch_products(products, patches)
     log = maintenance.stock_adjustment_log(products, patches)
-    write_version({"catalog_products": patched, "inventory_transactions": _grown_log(spark, root, log)}, out_root, root)
+    write_version({"catalog_products": patched}, out_root, root, {LOG: _new_entries(spark, root, log)})
     return rejected
 
 
-def stock_adjustment_log(spark: SparkSession, root: str) -> DataFrame:
-    """One adjustment entry per accepted edit that sets the stock level."""
-    return maintenance.stock_adjustment_log(_products(spark, root), read_table(spark, root, "product_patches"))
+def stock_adjustment_log(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """One adjustment entry per accepted edit that sets the stock level.
+
+    Adds those that the stored log lacks to the log; ``out_root`` then has the grown one."""
+    entries = maintenance.stock_adjustment_log(_products(spark, root), read_table(spark, root, "product_patches"))
+    out_root = out_root or new_work_dir(spark, "stock-log")
+    begin_version(spark, out_root, root)
+    entries = saved(entries, f"{out_root}/work/entries.parquet")
+    write_version({}, out_root, root, {LOG: _new_entries(spark, root, entries)})
+    return entries
 
 
 def _deactivation_ids(spark, root):
@@ -117,37 +129,38 @@ def unknown_deactivations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_maintenance_run(spark: SparkSession, root: str, out_root: str | None = None,
-                            as_of: dt.datetime = DEFAULT_ALERT_TIME) -> DataFrame:
+                            as_of: dt.datetime = DEFAULT_ALERT_TIME, requests: DataFrame | None = None,
+                            patches: DataFrame | None = None, part: str = "") -> DataFrame:
     """Apply all pending catalog work and return the resulting catalog with its open and unread alerts.
 
     Creations come first, then edits, deactivations, read marks and new
-    alerts, each on what the earlier steps left. Writes the new product, alert
-    and inventory log tables and ``rejected_changes`` (source, id, reason) to
-    ``out_root``."""
+    alerts, each on what the earlier steps left. ``requests`` and ``patches``
+    limit the work to some of the stored ones; ``part`` then names them. Writes
+    the new product and alert tables and ``rejected_changes`` (source, id,
+    reason) to ``out_root`` and adds the stock edits to the inventory log."""
     out_root = out_root or new_work_dir(spark, "maintenance")
-    requests, patches = read_table(spark, root, "catalog_requests"), read_table(spark, root, "product_patches")
-
-    def saved(df: DataFrame, name: str, folder: str = "work") -> DataFrame:
-        return spark.read.parquet(write_table(df, f"{out_root}/{folder}", name))
-
+    begin_version(spark, out_root, root, part)
+    requests = read_table(spark, root, "catalog_requests") if requests is None else requests
+    patches = read_table(spark, root, "product_patches") if patches is None else patches
+    work = lambda df, name: saved(df, f"{out_root}/work/{name}.parquet")
     stored = _products(spark, root)
     created, refused = maintenance.create_products(stored, requests)
-    catalog = saved(maintenance.append_products(stored, created), "with_created")
+    created = created.join(requests.select("request_id", F.col("requested_at").alias("created_at")), "request_id")
+    catalog = stored.unionByName(work(maintenance.as_products(created, stored), "created"))
     patched, bad_patches = maintenance.patch_products(catalog, patches)
-    final, unknown = maintenance.deactivate_products(patched, _deactivation_ids(spark, root))
-    log = _grown_log(spark, root, maintenance.stock_adjustment_log(catalog, patches))
+    deactivations = requests.filter(F.col("action") == "deactivate_product")
+    updated, unknown = maintenance.deactivate_products(patched, deactivations)
+    final = work(updated, "catalog")
+    log = _new_entries(spark, root, maintenance.stock_adjustment_log(catalog, patches))
     rejected = [df.select(F.lit(source).alias("source"), F.col(key).alias("id"), "reason")
                 for source, df, key in (("creation", refused, "request_id"), ("edit", bad_patches, "patch_id"),
                                         ("deactivation", unknown, "request_id"))]
-    write_version({"catalog_products": final, "inventory_transactions": log,
-                   "rejected_changes": rejected[0].unionByName(rejected[1]).unionByName(rejected[2])}, out_root, root)
-    final = read_table(spark, out_root, "catalog_products")
-    marked = saved(alerts.mark_alerts_read(read_table(spark, root, "stock_alerts"),
-                                           requests.filter(F.col("action") == "mark_alert_read")), "marked_alerts")
+    marked = work(alerts.mark_alerts_read(read_table(spark, root, "stock_alerts"),
+                                          requests.filter(F.col("action") == "mark_alert_read")), "marked_alerts")
     raised = alerts.generate_alerts(final, marked, as_of)
-    write_version({"stock_alerts": marked.unionByName(raised.select(marked.columns))}, out_root, root)
-    pending = (read_table(spark, out_root, "stock_alerts").filter(~F.col("is_resolved"))
-               .groupBy(F.col("product_id").alias("id"))
-               .agg(F.count(F.lit(1)).alias("open_alerts"), F.count_if(~F.col("is_read")).alias("unread_alerts")))
-    return (final.select("id", "sku", "name", "quantity_in_stock", "reorder_level", "is_active")
-            .join(pending, "id", "left").na.fill(0, ["open_alerts", "unread_alerts"]))
+    write_version({"catalog_products": final, "stock_alerts": marked.unionByName(raised.select(marked.columns)),
+                   "rejected_changes": rejected[0].unionByName(rejected[1]).unionByName(rejected[2])}, out_root, root, {LOG: log})
+    return (read_table(spark, out_root, "catalog_products")
+            .select("id", "sku", "name", "quantity_in_stock", "reorder_level", "is_active")
+            .join(alerts.pending_alerts(read_table(spark, out_root, "stock_alerts")), "id", "left")
+            .na.fill(0, ["open_alerts", "unread_alerts"]))

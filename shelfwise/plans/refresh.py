@@ -8,31 +8,20 @@ executor never forces a rescan of the sale lines) and feeds all ten sections.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfwise.operators import classify, cleaning, forecast, kpis, reports, restock, trends
+from shelfwise.operators import classify, cleaning, forecast, kpis, restock, trends
 from shelfwise.operators.facts import product_day
 from shelfwise.session import checkpoint_root, new_work_dir
 from shelfwise.sources.files import read_products_csv, read_sales_csv, write_clean_tables
-from shelfwise.sources.results import MissingResults, read_results, section_counts, write_results
+from shelfwise.sources.results import MissingResults, input_state, read_results, section_counts, write_results
 from shelfwise.sources.tables import read_table
+from shelfwise.sources.versions import begin_version, saved
 
 # Section names of a saved result set, in the order they are written.
 SECTIONS = ["kpis", "abc_analysis", "stock_classification", "days_of_supply", "daily_trend",
             "weekly_trend", "monthly_trend", "restock_recommendations", "forecasts", "category_revenue"]
 
 
-def forecast_model(products: DataFrame, sales: DataFrame, top_k: int = 5) -> DataFrame:
-    """Demand models of the products two sections forecast: those short of
-    supply (restocking) and the top sellers (forecast summaries)."""
-    short = (classify.days_of_supply(products, sales)
-             .filter(F.col("dos_status").isin("critical", "low")).select(F.col("id").alias("product_id")))
-    top = reports.top_by_revenue(sales, top_k).select("product_id")
-    needed = short.unionByName(top).distinct()
-    daily = product_day(sales).join(needed, "product_id", "left_semi")
-    return forecast.fit_demand_model(daily)
-
-
 def analysis_sections(products: DataFrame, sales: DataFrame, top_k: int = 5,
                       horizon_days: int = 30, model: DataFrame | None = None) -> dict[str, DataFrame]:
     """The ten result sections computed from a catalog and sale lines (or
@@ -53,11 +42,13 @@ def analysis_sections(products: DataFrame, sales: DataFrame, top_k: int = 5,
 
 
 def refresh_results(spark: SparkSession, products: DataFrame, sales: DataFrame, out_root: str) -> DataFrame:
-    """Compute and save all sections into a new result set under ``out_root``;
-    return (section, rows) of the saved set."""
+    """Compute and save all sections into a result set under ``out_root``;
+    return (section, rows) of the saved set. After a stop, a refresh of the
+    same files completes the set that was begun."""
+    run = input_state(spark, products, sales)
     checkpoint_root(spark)
     daily = product_day(sales).checkpoint(eager=True)
-    folder = write_results(spark, analysis_sections(products, daily), out_root)
+    folder = write_results(spark, analysis_sections(products, daily), out_root, run=run)
     return section_counts(spark, folder)
 
 
@@ -103,15 +94,16 @@ def till_dataset_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def till_export_full_refresh(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Clean the till export, save clean sales and products as CSV, read them
-    back with their fixed schemas and save the full analysis on them."""
+    back with their fixed schemas and save the full analysis on them.
+
+    Started again with the same ``out_root`` after a stop, it keeps the files that were finished."""
     out_root = out_root or new_work_dir(spark, "till-refresh")
+    begin_version(spark, out_root, root)
     raw = read_table(spark, root, "till_exports")
     # Both clean files derive from the cleaned lines: write them once, so the
     # raw export is scanned and de-duplicated a single time.
-    lines_path = f"{out_root}/work/clean_lines.parquet"
-    cleaning.clean_lines(cleaning.standardize_columns(raw)).write.mode("errorifexists").parquet(lines_path)
-    lines = spark.read.parquet(lines_path)
-    products = cleaning.derive_products(lines)
+    lines = saved(cleaning.clean_lines(cleaning.standardize_columns(raw)), f"{out_root}/work/clean_lines.parquet")
+    products = saved(cleaning.derive_products(lines), f"{out_root}/work/products.parquet")
     sales = cleaning.derive_sales(lines, products)
     sales_path, products_path = write_clean_tables(sales, products, f"{out_root}/clean")
     return refresh_results(spark, read_products_csv(spark, products_path), read_sales_csv(spark, sales_path),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import alerts, catalog
 from shelfwise.sources.tables import read_table
+from shelfwise.sources.versions import begin_version, saved, write_version
 
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
 # Time stamped on alerts raised by the alert job unless given.
@@ -94,10 +95,9 @@ def run_alert_generation(spark: SparkSession, root: str, out_root: str,
     ``out_root`` and return one row with the number created."""
     stored = read_table(spark, root, "stock_alerts")
     new = alerts.generate_alerts(read_table(spark, root, "catalog_products"), stored, as_of)
-    new.write.mode("errorifexists").parquet(f"{out_root}/new_alerts.parquet")
-    written = spark.read.parquet(f"{out_root}/new_alerts.parquet")
-    stored.unionByName(written.select(*stored.columns)).write.mode("errorifexists") \
-        .parquet(f"{out_root}/stock_alerts.parquet")
+    begin_version(spark, out_root, root)
+    written = saved(new, f"{out_root}/work/new_alerts.parquet")
+    write_version({}, out_root, root, {"stock_alerts": written.select(*stored.columns)})
     return written.agg(F.count(F.lit(1)).cast("bigint").alias("alerts_created"))
 
 
@@ -108,11 +108,10 @@ def alert_read_marking(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_alert_read_marking(spark: SparkSession, root: str, out_root: str) -> str:
-    """Write the alert table with the mark-read requests applied to ``out_root``."""
+    """Write the alert table with the mark-read requests applied to ``out_root`` and return that folder."""
     requests = read_table(spark, root, "catalog_requests").filter(F.col("action") == "mark_alert_read")
     marked = alerts.mark_alerts_read(read_table(spark, root, "stock_alerts"), requests)
-    marked.write.mode("errorifexists").parquet(f"{out_root}/stock_alerts.parquet")
-    return f"{out_root}/stock_alerts.parquet"
+    return write_version({"stock_alerts": marked}, out_root, root)
 
 
 def low_stock_monitor(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwise.schemas import CLEAN_PRODUCTS_CSV, CLEAN_SALES_CSV
+from shelfwise.sources.uploads import csv_records, value_under
+from shelfwise.sources.versions import _fs, write_once
 
 # CSV dialect of the files this library writes and reads: values quoted with
 # '"', a quote inside a value doubled, ISO dates.
@@ -27,22 +29,26 @@ SALES_DEFAULTS = {"discount_pct": 0, "customer_type": "retail"}
 
 
 def read_raw_csv(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
-    """Text lines of CSV files with unknown headers, every column a string,
-    plus ``source_file`` and ``line_no`` (the data line's position in its
-    file order, counted from 2 after the header).
+    """Text lines of CSV files with unknown headers, each file read by its own
+    one: every header of any file is a text column, NULL where a file lacks it.
+    ``source_file`` and ``line_no`` (the record's place in its file; the header
+    is 1) locate a line.
 
-    ``line_no`` comes from the read order within each file and is meant for
-    ordering; use its rank, not its raw value, to generate keys."""
-    df = (spark.read.options(**CSV_OPTIONS).option("inferSchema", "false")
-          .option("pathGlobFilter", glob).csv(path))
-    return (df.withColumn("source_file", F.col("_metadata.file_path"))
-              .withColumn("line_no", F.monotonically_increasing_id() + 2))
+    Headers differ in few spellings, so their distinct names are gathered first."""
+    files = (spark.read.text(path, wholetext=True, pathGlobFilter=glob)
+             .select(F.col("_metadata.file_path").alias("file_id"), F.lit("raw").alias("kind"),
+                     F.lit(None).cast("timestamp_ntz").alias("uploaded_at"), F.col("value").alias("content")))
+    records = csv_records(files)
+    headers = records.select("file_id", F.posexplode("header")).groupBy("col").agg(F.min("pos").alias("pos")).orderBy("pos", "col").collect()
+    return records.select(*[value_under(r["col"]).alias(r["col"]) for r in headers if r["col"]],
+                          F.col("file_id").alias("source_file"), (F.col("row_no") + 1).alias("line_no"))
 
 
 def read_typed_csv(spark: SparkSession, path: str, ddl: str, defaults: dict | None = None) -> DataFrame:
     """Read a CSV file with a header, picking columns by name and casting to
     ``ddl``; absent columns take ``defaults`` or NULL, extra columns are ignored."""
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    # A value may hold line breaks, so a task reads a whole file; large tables come as many files.
+    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").option("multiLine", "true").csv(path)
     schema = StructType.fromDDL(ddl)
     cols = []
     for field in schema.fields:
@@ -66,18 +72,36 @@ def read_products_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, quote_all: bool = False, single_file: bool = True) -> str:
-    """Write ``df`` as CSV with a header row.
-
-    With ``single_file`` the sorted partitions are concatenated in order into
-    one file by one writer task (the data never passes through the driver);
-    without it each partition writes its own part file in parallel, still in
-    global order by part number. NULL is written as an empty (quoted) value."""
-    out = df.coalesce(1) if single_file else df
-    (out.write.mode("errorifexists").options(**CSV_OPTIONS)
-     .option("quoteAll", "true" if quote_all else "false")
-     .option("nullValue", "").option("emptyValue", "")
-     .csv(path))
-    return path
+    """Write ``df`` as CSV with a header row; a finished dataset at ``path`` is left as it is.
+
+    Partitions are written in parallel, in their order. With ``single_file``
+    their files are then joined byte by byte into one, with a single header;
+    no row passes through a single task. NULL is written as an empty (quoted) value."""
+    options = {**CSV_OPTIONS, "quoteAll": "true" if quote_all else "false", "nullValue": "", "emptyValue": ""}
+
+    def write(folder: str) -> None:
+        if not single_file:
+            df.write.options(**options).csv(folder)
+            return
+        names = df.sparkSession.createDataFrame([], df.schema)
+        names.coalesce(1).write.options(**options).csv(f"{folder}/_header")
+        df.write.options(**options | {"header": "false"}).csv(f"{folder}/_parts")
+        join_files(df.sparkSession, [f"{folder}/_header", f"{folder}/_parts"], f"{folder}/part-00000.csv")
+
+    return write_once(df.sparkSession, path, write)
+
+
+def join_files(spark: SparkSession, folders: list[str], path: str) -> None:
+    """Join the part files of some folders, in order, into the file ``path``, in pieces of a few kilobytes."""
+    fs, target = _fs(spark, path)
+    out = fs.create(target, False)
+    for folder in folders:
+        for file in sorted((f.getPath() for f in fs.listStatus(_fs(spark, folder)[1])), key=lambda p: p.getName()):
+            if file.getName().startswith("part-"):
+                source = fs.open(file)
+                spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, 1 << 16, False)
+                source.close()
+    out.close()
 
 
 def write_clean_tables(sales: DataFrame, products: DataFrame, root: str) -> tuple[str, str]:

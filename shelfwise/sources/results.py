@@ -3,18 +3,20 @@ sets that become visible only when complete.
 
 A refresh writes every section into a new folder ``v000001``, ``v000002``,
 ... under the results root and then writes a ``_COMPLETE`` marker file.
-Readers take the newest complete set, so a stopped refresh is never served,
-and a rerun writes an identical new set instead of touching the old one.
+Readers take the newest complete set, so a stopped refresh is never served; started
+again on the same input, it completes its set. A later refresh writes a new one.
 Dates are written as ISO ``yyyy-MM-dd``; NULL fields are kept as null."""
 
 from __future__ import annotations
 
+import hashlib
+import json
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.sources.versions import _fs, list_versions, next_version_root
+from shelfwise.sources.versions import SOURCE, _fs, exists, list_versions, next_version_root, read_note, write_note, write_once
 
 MARKER = "_COMPLETE"
 
@@ -50,18 +52,33 @@ class MissingResults(LookupError):
     """No complete saved result set holds the requested section."""
 
 
-def write_results(spark: SparkSession, sections: dict[str, DataFrame], root: str, parallel: int = 10) -> str:
-    """Write every section as JSON into a new result set under ``root`` and
-    mark the set complete; return its folder.
+def input_state(spark: SparkSession, *frames: DataFrame) -> str:
+    """A digest of the files that some tables are read from: names, sizes and times of change."""
+    files = []
+    for path in sorted({p.rsplit("/", 1)[0] for df in frames for p in df.inputFiles()}):
+        fs, p = _fs(spark, path)
+        files += sorted((str(f.getPath()), f.getLen(), f.getModificationTime()) for f in fs.listStatus(p))
+    return hashlib.sha256(json.dumps(files).encode()).hexdigest()
 
+
+def write_results(spark: SparkSession, sections: dict[str, DataFrame], root: str, parallel: int = 10, run: str = "") -> str:
+    """Write every section as JSON into a result set under ``root`` and mark
+    the set complete; return its folder.
+
+    ``run`` names the input. If the newest set is of the same run and was not
+    finished, its missing sections are added to it; else a new set begins.
     Sections are independent jobs, so up to ``parallel`` of them are
     submitted at once and share the cluster; the marker is written only
     after every section has been written."""
-    target = next_version_root(spark, root)
+    versions = list_versions(spark, root)
+    target = f"{root.rstrip('/')}/v{versions[-1]:06d}" if versions else ""
+    if not versions or exists(spark, f"{target}/{MARKER}") or read_note(spark, f"{target}/{SOURCE}") != run:
+        target = next_version_root(spark, root)
+        write_note(spark, f"{target}/{SOURCE}", run)
 
     def write(item):
         name, df = item
-        df.write.mode("errorifexists").options(**JSON_OPTIONS).json(f"{target}/{name}")
+        write_once(spark, f"{target}/{name}", lambda path: df.write.options(**JSON_OPTIONS).json(path))
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         for _ in pool.map(write, sections.items()):

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.schemas import TABLES
+from shelfwise.session import new_work_dir
+from shelfwise.sources.versions import RECORD, read_note, table_locations
 
 
 def table_path(root: str, name: str) -> str:
@@ -12,25 +14,30 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read stored table ``name`` under ``root`` with its fixed schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
-
-
-def load_tables(spark: SparkSession, root: str, names=None) -> dict[str, DataFrame]:
-    """Open the stored tables and register each as a temporary view for SQL."""
-    frames = {}
-    for name in names or TABLES:
-        df = read_table(spark, root, name)
-        df.createOrReplaceTempView(name)
-        frames[name] = df
-    return frames
-
-
-def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists") -> str:
-    """Write a new table version as Parquet and return its path.
-
-    Versions are written to fresh folders; a job never overwrites the path it
-    is reading from."""
-    path = table_path(root, name)
-    df.write.mode(mode).parquet(path)
-    return path
+    """Read stored table ``name`` under ``root`` with its fixed schema, wherever the folder's record says it lies."""
+    paths = (read_note(spark, f"{root.rstrip('/')}/{RECORD}") or {}).get(name, [table_path(root, name)])
+    return spark.read.schema(TABLES[name]).parquet(*paths)
+
+
+def publish_tables(spark: SparkSession, root: str, views: dict[str, str], database: str = "shelfwise") -> list[str]:
+    """Make the stored tables of ``root`` and some ``views`` on them (name: SQL statement) known by name, and return the names.
+
+    They become views of the session's catalog, so every later session on the
+    same catalog can query ``database.name``, and they always show the tables of
+    the last folder published. The catalog lasts as long as its metastore."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{new_work_dir(spark, database)}'")
+    statements = {}
+    for name, paths in table_locations(spark, root).items():
+        if name in TABLES or name == "inventory_transactions":
+            columns = ", ".join(f"`{c}`" for c in spark.read.parquet(paths[0]).columns)
+            statements[name] = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{p}`" for p in paths)
+    for name, statement in statements.items():
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {statement}")
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        for name, statement in views.items():
+            spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {statement}")
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+    return [*statements, *views]

@@ -87,11 +87,12 @@ def test_top_product_forecasts_do_not_check_catalog(spark):
 
 
 def test_sections_with_a_shared_model_match_separate_fits(spark, data_dir):
-    from shelfwise.plans.refresh import analysis_sections, forecast_model
+    from shelfwise.operators.forecast import fit_demand_model
+    from shelfwise.plans.refresh import analysis_sections
     from shelfwise.sources.tables import read_table
     root = f"{data_dir}/sf0.001"
     products, lines = read_table(spark, root, "catalog_products"), read_table(spark, root, "sale_records")
     alone = analysis_sections(products, lines)
-    shared = analysis_sections(products, lines, model=forecast_model(products, lines))
+    shared = analysis_sections(products, lines, model=fit_demand_model(lines))
     for section in ("restock_recommendations", "forecasts"):
         assert sorted(map(str, alone[section].collect())) == sorted(map(str, shared[section].collect()))

@@ -3,8 +3,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.ordering import (chunked_lag, descending_band, global_row_number, global_running_sum,
-                                          string_order_key, with_linear_band)
+from shelfwise.functions.ordering import (chunked_lag, descending_band, global_running_sum, number_rows)
 
 
 @settings(max_examples=8, deadline=None)
@@ -22,12 +21,18 @@ def test_running_sum_equals_single_window(spark, values):
 @given(st.lists(st.text(alphabet="abcé Z_-", max_size=12), min_size=1, max_size=50))
 def test_row_number_over_strings_equals_single_window(spark, names):
     df = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "id bigint, s string")
-    banded = with_linear_band(df, string_order_key(F.col("s")), "_b", buckets=7)
-    got = {r.id: r.n for r in global_row_number(banded, [F.col("s"), F.col("id")], F.col("_b"), "n").collect()}
+    got = {r.id: r.n for r in number_rows(df.repartition(3), [F.col("s"), F.col("id")], "n").collect()}
     want = {r.id: r.n for r in df.select("id", F.row_number().over(Window.orderBy("s", "id")).alias("n")).collect()}
     assert got == want
 
 
+def test_numbering_spreads_rows_that_open_alike(spark):
+    df = spark.range(40_000).select("id", F.format_string("upload-of-today-%08d", F.col("id") * 7919 % 40_000).alias("s"))
+    numbered = number_rows(df, [F.col("s")], "n")
+    assert numbered.select(F.input_file_name()).distinct().count() > 4
+    assert numbered.where(F.col("n") != F.col("id") * 7919 % 40_000 + 1).count() == 0
+
+
 def test_chunked_lag_equals_plain_lag(spark):
     rows = [(k, s, s * 3) for k in (1, 2) for s in range(0, 5000, 7 if k == 1 else 13)]
     df = spark.createDataFrame(rows, "k bigint, s bigint, v bigint")
