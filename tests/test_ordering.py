@@ -28,8 +28,13 @@ def test_row_number_over_strings_equals_single_window(spark, names):
 
 def test_numbering_spreads_rows_that_open_alike(spark):
     df = spark.range(40_000).select("id", F.format_string("upload-of-today-%08d", F.col("id") * 7919 % 40_000).alias("s"))
-    numbered = number_rows(df, [F.col("s")], "n")
-    assert numbered.select(F.input_file_name()).distinct().count() > 4
+    # Spark joins ranges of so few rows into one; keep them apart to see how the rows spread.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = number_rows(df, [F.col("s")], "n")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(numbered.inputFiles()) > 4
     assert numbered.where(F.col("n") != F.col("id") * 7919 % 40_000 + 1).count() == 0
 
 
