@@ -4,8 +4,9 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
-from shelfwise.plans import imports, maintenance, monthly, refresh
+from shelfwise.plans import imports, maintenance, monthly, refresh, stock_control
 from shelfwise.schemas import TABLES
 from shelfwise.sources import results, versions
 from shelfwise.sources.tables import read_table
@@ -95,3 +96,18 @@ def test_monthly_runs_survive_a_stop_and_are_known_by_name(spark, data_dir, monk
     active = sum(r[4] for r in rows)
     assert session.table("shelfwise.vw_product_performance").count() == active
     assert session.table("shelfwise.vw_daily_sales").count() > 0 and session.table("shelfwise.vw_low_stock_alerts").count() > 0
+
+
+def test_ledger_gets_only_new_movements(spark, data_dir):
+    src, first, second = f"{data_dir}/sf0.001", tempfile.mkdtemp(prefix="shelfwise-l1-"), tempfile.mkdtemp(prefix="shelfwise-l2-")
+    before = {tuple(r) for r in stock_control.inventory_ledger(spark, src, first).collect()}
+    [old] = read_table(spark, first, "sale_records").orderBy("invoice_no").limit(1).collect()
+    sales = read_table(spark, first, "sale_records").where(f"invoice_no = '{old.invoice_no}'").limit(1)
+    corrected = tempfile.mkdtemp(prefix="shelfwise-l3-")
+    versions.write_version({}, corrected, first, {"sale_records": sales.withColumns(
+        {"quantity_sold": sales.quantity_sold + 2, "created_at": sales.created_at + F.expr("INTERVAL 900 DAYS")})})
+    after = {tuple(r) for r in stock_control.inventory_ledger(spark, corrected, second).collect()}
+    new = after - before
+    assert before <= after and sorted((r[0], r[1]) for r in new) == [("return", old.invoice_no), ("sale", old.invoice_no)]
+    assert sum(r[4] for r in new) == -2
+    assert [p for p in versions.table_locations(spark, second)["stock_ledger"] if p.startswith(first)]

@@ -6,10 +6,10 @@ import os
 import pytest
 
 from shelfwise.plans import (dashboard, exports, imports, maintenance, planning, refresh, sql_statement,
-                             sql_statement_names, storefront)
+                             sql_statement_names, stock_control, storefront)
 from tests.compare import assert_same_rows, duck
 
-MODULES = [dashboard, storefront, maintenance, imports, refresh, exports, planning]
+MODULES = [dashboard, storefront, maintenance, imports, refresh, exports, planning, stock_control]
 
 
 def job(name):
