@@ -13,9 +13,10 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from shelfwise.plans import dashboard, exports, imports, maintenance, refresh, storefront
+from shelfwise.plans import (dashboard, exports, file_uploads, imports, maintenance, monthly, planning, refresh, stock_control,
+                             storefront)
 
-MODULES = (dashboard, storefront, maintenance, imports, refresh, exports)
+MODULES = (dashboard, storefront, maintenance, imports, refresh, exports, file_uploads, planning, monthly, stock_control)
 
 
 def jobs() -> dict:

@@ -11,7 +11,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import catalog, classify, forecast, kpis, reports, restock, trends
+from shelfwise.operators.facts import product_day
+from shelfwise.session import new_work_dir
 from shelfwise.sources.tables import read_table
+from shelfwise.sources.versions import saved
 
 # Anchor date of the anchored reports: the last day of the sales history.
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
@@ -205,7 +208,9 @@ def top_product_forecasts(spark: SparkSession, root: str) -> DataFrame:
 
 def restock_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Restocking quantity, priority and reason for short products."""
-    return restock.restock_recommendations(_products(spark, root), _sales(spark, root))
+    # Classes, supply and forecasts each need the sales: the lines are scanned once, for their totals per product and day.
+    daily = saved(product_day(_sales(spark, root)), f"{new_work_dir(spark, 'restock')}/daily.parquet")
+    return restock.restock_recommendations(_products(spark, root), daily)
 
 
 def dashboard_restock_head(spark: SparkSession, root: str) -> DataFrame:
