@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import catalog, classify, forecast, kpis, reports, restock, trends
+from shelfwise.operators import catalog, class_history, classify, forecast, kpis, reports, restock, trends
 from shelfwise.operators.facts import product_day
 from shelfwise.session import new_work_dir
 from shelfwise.sources.tables import read_table
@@ -43,6 +43,11 @@ def pareto_top(spark: SparkSession, root: str) -> DataFrame:
     return reports.pareto_top(abc_analysis(spark, root), 15)
 
 
+def abc_class_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every monthly change of a product's ABC class over the last twelve months' revenue."""
+    return class_history.abc_class_history(_sales(spark, root))
+
+
 def stock_velocity_classes(spark: SparkSession, root: str) -> DataFrame:
     """Fast, slow or dead class of every sold product."""
     return classify.stock_velocity_classes(_sales(spark, root))
