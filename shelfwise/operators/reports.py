@@ -51,13 +51,13 @@ def top_sellers(sales: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
 
 def top_products_report(sales: DataFrame, products: DataFrame, k: int = 10,
                         name_chars: int = 32) -> DataFrame:
-    """Top ``k`` catalog products by revenue for the printed report: sales
-    join the catalog first (unknown products drop, inactive stay)."""
-    known = sales.join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
-    agg = facts(known).groupBy("product_id").agg(
+    """Top ``k`` catalog products by revenue for the printed report: products
+    missing from the catalog drop before the cut, inactive ones stay."""
+    agg = facts(sales).groupBy("product_id").agg(
         F.sum("revenue").cast("decimal(24,2)").alias("revenue_inr"),
         F.sum("units").cast("bigint").alias("units"))
-    top = ordered_slice(agg, [F.col("revenue_inr").desc(), F.col("product_id").asc()], k, position="rank")
+    known = agg.join(products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
+    top = ordered_slice(known, [F.col("revenue_inr").desc(), F.col("product_id").asc()], k, position="rank")
     names = products.select(F.col("id").alias("product_id"), F.substring("name", 1, name_chars).alias("name"))
     return (top.join(names, "product_id")
             .select("rank", F.col("product_id").cast("bigint"), "name", "revenue_inr", "units")

@@ -88,8 +88,10 @@ def till_derived_products(spark: SparkSession, root: str) -> DataFrame:
 def till_dataset_profile(spark: SparkSession, root: str) -> DataFrame:
     """One-row profile of the till export cleaning run."""
     raw = read_table(spark, root, "till_exports")
-    sales, products = cleaning.clean_till_export(raw)
-    return cleaning.dataset_profile(raw, sales, products)
+    # Products and sales both come from the cleaned lines, which are written once.
+    lines = saved(cleaning.clean_lines(cleaning.standardize_columns(raw)), f"{new_work_dir(spark, 'profile')}/clean_lines.parquet")
+    products = saved(cleaning.derive_products(lines), f"{new_work_dir(spark, 'profile')}/products.parquet")
+    return cleaning.dataset_profile(raw, cleaning.derive_sales(lines, products), products)
 
 
 def till_export_full_refresh(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
