@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import planning, statements
+from shelfwise.operators import category_forecast, planning, statements
 from shelfwise.plans import dashboard, imports, storefront
 from shelfwise.session import new_work_dir
 from shelfwise.sources.tables import read_table
 from shelfwise.sources.versions import latest_table, next_version_root
-from shelfwise.streaming import stock_history
+from shelfwise.streaming import stock_episodes, stock_history
 
 # Views for SQL users and the jobs whose rows they show.
 REPORT_VIEWS = {
@@ -80,3 +80,18 @@ def low_stock_count_history(spark: SparkSession, root: str, work: str | None = N
         f"{work}/state", f"{work}/checkpoint", {"availableNow": True})
     query.awaitTermination()
     return stock_history.saved_history(spark, f"{work}/state")
+
+
+def category_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Daily demand per category for the next 30 days and, as a check, for the last 30."""
+    return category_forecast.category_demand_forecast(read_table(spark, root, "sale_records"), read_table(spark, root, "catalog_products"))
+
+
+def low_stock_episodes(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Stream all stock changes there are and return every stretch of low stock, resolved or open."""
+    work = work or new_work_dir(spark, "stock-episodes")
+    query = stock_episodes.start_episodes(
+        spark, f"{root.rstrip('/')}/stock_updates*.parquet", read_table(spark, root, "catalog_products"),
+        f"{work}/state", f"{work}/checkpoint", {"availableNow": True})
+    query.awaitTermination()
+    return stock_episodes.saved_episodes(spark, f"{work}/state")
