@@ -7,13 +7,17 @@ import random
 import re
 import unicodedata
 from collections import Counter
+from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from shelfwise.llm.language_model import score_texts
+from shelfwise.llm.language_model import GAP, SUBWORDS, Speller, _line, score_texts, untrained_attention
 from shelfwise.llm.quality import train_quality
 from shelfwise.llm.secrets import find_candidates, find_secrets, train_secret_filter
 from shelfwise.llm.surrogates import GIVEN, Surrogates, find_entities, replace_personal_data
+from shelfwise.llm.text import text_slices
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
@@ -44,6 +48,28 @@ def test_language_model_scores(spark):
     assert score_texts(docs.limit(0), F.lit(True), RANKS).count() == 0
 
 
+def test_spelled_words_have_a_chance_of_one_in_all():
+    rng, letters = random.Random(4), "an"
+    corpus = [" ".join("".join(rng.choices(letters, k=rng.randrange(1, 7))) for _ in range(30)) for _ in range(300)]
+    with open(RANKS) as lines:
+        ranks = lines.read().splitlines()[:SUBWORDS - 1]
+
+    def spelled(texts):
+        return Speller(ranks).spell(next(text_slices([pa.record_batch({"text": texts})], "text")))[1:]
+
+    line, _ = _line(*spelled(corpus))
+    near, far = (np.bincount(line[:-k] * (SUBWORDS + 1) + line[k:], minlength=(SUBWORDS + 1) ** 2) for k in (1, 2))
+    model = untrained_attention(near, far, ranks)
+    assert np.allclose(model.near[:, :GAP].sum(1), 1, atol=1e-4)
+    # "an" goes on as "ana" or "ann": without an end, a word would get their chances as well.
+    for before in ("", "an na "):
+        texts = [before + "".join(w) for n in range(1, 11) for w in product(letters, repeat=n)]
+        which, bounds, ids, ends = spelled(texts)
+        line, at = _line(which, bounds, ids, ends)
+        chances = 10 ** model.spell_chances(line, at, bounds)
+        assert 0.6 < chances[bounds[1:] - 2].sum() <= 1.0001  # each text's last word, before its end
+
+
 def test_quality_on_held_out_rows(spark):
     rng = random.Random(2)
     good = [sentence(rng) for _ in range(300)]
