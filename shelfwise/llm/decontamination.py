@@ -31,7 +31,8 @@ FOUND = (
 
 class TestBlock(NamedTuple):
     """Benchmark items ready for lookup. ``keys`` holds each distinct window once, as far as ``need`` words;
-    ``where[first[k]:first[k + 1]]`` are the (item, word) places of window k."""
+    ``items`` and ``offsets`` from ``first[k]`` up to ``first[k + 1]`` are the places of window k, and ``before`` and
+    ``after`` the words next to it there, -1 where the item begins or ends."""
     ids: list[str]
     vocabulary: np.ndarray
     low: np.ndarray
@@ -40,6 +41,8 @@ class TestBlock(NamedTuple):
     first: np.ndarray
     items: np.ndarray
     offsets: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
     opening: int
     openings: np.ndarray
 
@@ -79,8 +82,29 @@ def prepare(ids: list[str], texts: list[str], window: int) -> TestBlock | None:
     opening = int(min(_OPENING, need.min()))
     known = np.zeros(1 << _FILTER_BITS, bool)
     known[_openings(numbers, at, opening)] = True
+    before = np.where(offsets > 0, numbers[at - 1], -1)
+    after = np.where(offsets + need < sizes[items], numbers[at + need], -1)
     return TestBlock(ids, vocabulary, low[one], _keys(np.where(used, windows, 0xFFFFFFFF))[one], need[one],
-                     np.concatenate([[0], np.cumsum(np.bincount(which))]), items[order], offsets[order], opening, known)
+                     np.concatenate([[0], np.cumsum(np.bincount(which))]), items[order], offsets[order],
+                     before[order], after[order], opening, known)
+
+
+def _spread(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of some ranges, and the range that each is from."""
+    n = end - begin
+    which = np.repeat(np.arange(len(n)), n)
+    return np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(begin, n), which
+
+
+def _unlike(group: np.ndarray, beside: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From each range of suffixes (sorted by ``group``, equal windows) those whose word ``beside`` isn't the wanted
+    one, and the range that each is from. Takes no more memory than there are results."""
+    order = np.lexsort((beside, group))
+    size = int(max(beside.max(), wanted.max())) + 1
+    sorted_pairs, pairs = (group * size + beside)[order], group[low] * size + wanted
+    same = [np.where(wanted < 0, low, np.searchsorted(sorted_pairs, pairs, side)) for side in ("left", "right")]
+    place, which = _spread(np.concatenate([low, same[1]]), np.concatenate([same[0], high]))
+    return order[place], which % len(low)
 
 
 def find(texts: Texts, block: TestBlock | None, window: int) -> tuple[np.ndarray, ...]:
@@ -110,25 +134,25 @@ def find(texts: Texts, block: TestBlock | None, window: int) -> tuple[np.ndarray
     order = np.argsort(keys, kind="stable")
     suffixes, keys = at[order], keys[order]
     low, high = np.searchsorted(keys, block.low), np.searchsorted(keys, block.high, side="right")
-    # One row for each place of a window in the documents and in the benchmark.
     k = np.flatnonzero(high > low)
     if not len(k):
         return nothing
-    k, n = np.repeat(k, high[k] - low[k]), high[k] - low[k]
-    place = suffixes[np.arange(len(k)) - np.repeat(np.cumsum(n) - n, n) + low[k]]
-    n = block.first[k + 1] - block.first[k]
-    source = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(block.first[k], n)
-    place, size = np.repeat(place, n), np.repeat(block.need[k], n)
+    source, which = _spread(block.first[k], block.first[k + 1])
+    low, high, size = low[k][which], high[k][which], block.need[k][which]
     item, offset = block.items[source], block.offsets[source]
-    order = np.lexsort((place, place - offset, item))
-    place, size, item, offset = place[order], size[order], item[order], offset[order]
-    fresh = np.ones(len(place), bool)
-    fresh[1:] = (item[1:] != item[:-1]) | (np.diff(place) != 1) | (np.diff(place - offset) != 0)
-    head = np.flatnonzero(fresh)
-    tail = np.append(head[1:], len(fresh)) - 1
-    length = place[tail] + size[tail] - place[head]
-    row = np.searchsorted(start, place[head], side="right") - 1
-    return counts, row, place[head] - start[row], length, item[head], offset[head]
+    group = np.concatenate([[0], np.cumsum(keys[1:] != keys[:-1])])
+    # A match begins where the words before differ and ends where those behind do. There are as many ends as
+    # beginnings, in the same order along each pair of texts; the places between them are never listed.
+    edges = []
+    for beside, wanted in ((line[suffixes - 1], block.before[source]), (line[suffixes + window], block.after[source])):
+        at, which = _unlike(group, beside, low, high, wanted)
+        place = suffixes[at]
+        order = np.lexsort((place, place - offset[which], item[which]))
+        edges.append((place[order], which[order]))
+    (place, which), (last, final) = edges
+    length = last + size[final] - place
+    row = np.searchsorted(start, place, side="right") - 1
+    return counts, row, place - start[row], length, item[which], offset[which]
 
 
 def _covered(counts: np.ndarray, row: np.ndarray, word: np.ndarray, length: np.ndarray) -> np.ndarray:

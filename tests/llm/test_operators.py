@@ -31,6 +31,16 @@ def frame(spark, texts, **extra):
     return spark.createDataFrame(rows, "doc_id long, text string, source string, n_words string").repartition(3)
 
 
+def test_texts_of_one_repeated_word_are_matched_in_little_memory(spark):
+    docs = spark.createDataFrame([(0, "ha " * 100_000), (1, "ha " * 12), (2, "so " + "ha " * 13)], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "ha " * 5000), ("b", "ha ha")], "item_id string, text string")
+    long, short, edge = sorted(find_contamination(docs, items).collect())
+    # Each way to lay one text along the other is one match, as long as they overlap.
+    assert (long.n_hit, len(long.matches)) == (100_000, 100_000 - 12 + 5000 - 13 + 99_999)
+    assert max(m.n_words for m in long.matches) == 5000
+    assert (short.n_hit, len(short.matches), edge.n_hit, edge.n_words) == (12, 11, 13, 14)
+
+
 def test_contamination_equals_plain_search(spark):
     items = [text_of(1, 30), text_of(2, 20), "Short ONE here", None, "", text_of(1, 30)]
     texts = [f"{text_of(9, 40)} {items[0]} {text_of(8, 5)}", text_of(3, 50), "a short one HERE now", items[1],
