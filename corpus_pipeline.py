@@ -19,16 +19,27 @@ from shelfwise.llm.quality import train_quality
 GOOD = 0.7
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Key and text, with the other columns packed away so that they can't clash with those that an operator adds."""
+    return docs.select("doc_id", "text", F.struct("doc_id", *[F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]).alias("row"))
+
+
+def unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select([F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in columns])
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier, trained on the labelled ones, gives less than 0.7."""
     model = train_quality(docs, read(spark, folder, "labels"))
-    return model.score(docs, out="quality_score").where(F.col("quality_score") >= GOOD).select(docs.columns)
+    return unpacked(model.score(packed(docs)).where(F.col("score") >= GOOD), docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document, or an earlier part of the same one, already has."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast(
-        docs.schema["n_chars"].dataType)).select(docs.columns)
+    kept = unpacked(drop_repeated_lines(packed(docs)), docs.columns)
+    if "n_chars" not in docs.columns:
+        return kept
+    return kept.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast(docs.schema["n_chars"].dataType))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
