@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from shelfwise.llm.language_model import GAP, SUBWORDS, Speller, _line, score_texts, untrained_attention
+from shelfwise.llm.language_model import CONTEXT, GAP, SUBWORDS, Speller, _line, score_texts, untrained_attention
 from shelfwise.llm.quality import train_quality
 from shelfwise.llm.secrets import find_candidates, find_secrets, train_secret_filter
 from shelfwise.llm.surrogates import GIVEN, Surrogates, find_entities, replace_personal_data
@@ -48,6 +48,31 @@ def test_language_model_scores(spark):
     assert score_texts(docs.limit(0), F.lit(True), RANKS).count() == 0
 
 
+def test_language_model_learns_from_every_text_whatever_its_key(spark):
+    rng = random.Random(3)
+    texts = [sentence(rng, 12, LANGUAGES[i % 2]) for i in range(4000)]
+    scores = []
+    for first in (0, 1_000_000):
+        docs = spark.createDataFrame([(first + i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+        scores.append([r.score for r in score_texts(docs, F.lit(True), RANKS).orderBy("doc_id").collect()])
+    assert np.allclose(*scores, rtol=0, atol=1e-3)
+
+
+def test_attention_learns_from_every_subword():
+    rng = random.Random(5)
+    with open(RANKS) as lines:
+        ranks = lines.read().splitlines()[:SUBWORDS - 1]
+    texts = pa.record_batch({"text": [sentence(rng, 30, LANGUAGES[i % 2]) for i in range(200)]})
+    line, _ = _line(*Speller(ranks).spell(next(text_slices([texts], "text")))[1:])
+    model = untrained_attention(*(np.bincount(line[:-k] * (SUBWORDS + 1) + line[k:], minlength=(SUBWORDS + 1) ** 2) for k in (1, 2)), ranks)
+    pairs, distances = np.zeros((2, (SUBWORDS + 1) ** 2)), np.zeros((2, CONTEXT))
+    model.observe(line, pairs, distances)
+    asking = np.bincount(line[:-1][(line[1:] != GAP) & (line[:-1] != GAP)], minlength=SUBWORDS + 1) > 0
+    assert np.array_equal(pairs[0].reshape(SUBWORDS + 1, -1).sum(1) > 0, asking)
+    assert np.allclose(pairs.sum(1), distances.sum(1))
+    assert model.learned(pairs, distances).score(line)[0].sum(dtype=float) > model.score(line)[0].sum(dtype=float)
+
+
 def test_spelled_words_have_a_chance_of_one_in_all():
     rng, letters = random.Random(4), "an"
     corpus = [" ".join("".join(rng.choices(letters, k=rng.randrange(1, 7))) for _ in range(30)) for _ in range(300)]
