@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfwise.functions.text import folded
 from shelfwise.session import new_work_dir
@@ -52,8 +53,29 @@ def export_sales(sales: DataFrame, products: DataFrame, start=None, end=None) ->
 
 
 def read_export(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """Rows of an exported CSV file, read with the export's fixed schema."""
-    return spark.read.schema(ddl).options(**CSV_OPTIONS).option("nullValue", "").option("multiLine", "true").csv(path)
+    """Rows of an exported CSV file in its order, read with the export's fixed schema.
+
+    As every value is quoted, a record ends where a line break stands between
+    two quotes. Cut there, a large file is read by many tasks, line breaks in
+    values or not. Only a line break that has a quote or an end of its value on
+    both sides looks the same; it leaves a piece with an odd number of quotes,
+    and such a file is read by one task."""
+    options = {**CSV_OPTIONS, "nullValue": "", "multiLine": "true"}
+    pieces = spark.read.text(path, lineSep='"\n"')
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    # The first piece keeps the file's first quote, the last one its last quote and line break.
+    outer = F.startswith("value", F.lit(_header(ddl))).cast("int") + F.endswith("value", F.lit('"\n')).cast("int")
+    if pieces.where((quotes - outer) % 2 != 0).agg(F.count(F.lit(1))).first()[0]:
+        return spark.read.schema(ddl).options(**options).csv(path)
+    record = F.regexp_replace("value", '"\n\\z', "")
+    return (pieces.select(record.alias("record")).where(F.col("record") != _header(ddl))
+            .select(F.from_csv(F.concat(F.lit('"'), "record", F.lit('"')), ddl, {**options, "lineSep": "\n"}).alias("row"))
+            .select("row.*"))
+
+
+def _header(ddl: str) -> str:
+    """An export's header row without its last quote; no other record begins with a single quote before a name."""
+    return '"' + '","'.join(StructType.fromDDL(ddl).names)
 
 
 def products_csv_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -37,6 +37,27 @@ def test_sales_export_newest_first(spark, scratch):
     assert [r.invoice_no for r in back] == ["I9", "I5", "I3"]
 
 
+@pytest.mark.parametrize("extra", [[], ['"\n"', 'a"\n"b"\n"c', '\n"', '"\n', "\n"]])
+def test_exports_are_read_back_in_parts(spark, scratch, extra):
+    # Made-up names with everything that could be taken for the end of a value or record.
+    names = ["plain", 'say "hi"', '"', "\nx", "two\nlines", "\r\n", "a\rb", " padded ", '","', "\\", '\\"', "#x", "ábc", '"\n,"', *extra]
+    cat = products(spark, [dict(id=i, name=n) for i, n in enumerate(names)])
+    rows = exports.export_sales(sales(spark, [dict(product_id=i % len(names), city=names[i % 7], region="", invoice_no=f"I{i:04}") for i in range(200)]), cat)
+    path = files.write_csv(rows, f"{scratch}/sales.csv", quote_all=True)
+    expected = [tuple(None if v == "" else v for v in r) for r in rows.collect()]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("128m", "997", "411"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            back = exports.read_export(spark, path, exports.SALES_EXPORT)
+            assert [tuple(r) for r in back.collect()] == expected
+            assert extra or size == "128m" or back.rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    empty = files.write_csv(rows.limit(0), f"{scratch}/none.csv", quote_all=True)
+    assert exports.read_export(spark, empty, exports.SALES_EXPORT).collect() == []
+
+
 def test_typed_csv_picks_columns_by_name(spark, scratch):
     raw = spark.createDataFrame([("x", "3", "INV1", "2024-01-02", "7.5", "15.00", "1")],
                                 "extra string, quantity_sold string, invoice_no string, sale_date string, "
