@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import unicodedata
 from collections import Counter
 from itertools import product
@@ -13,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from shelfwise.llm.language_model import CONTEXT, GAP, SUBWORDS, Speller, _line, score_texts, untrained_attention
+from shelfwise.llm.language_model import CONTEXT, GAP, SUBWORDS, Speller, _line, _profiles, _survey, _tables, score_texts, untrained_attention
 from shelfwise.llm.quality import train_quality
 from shelfwise.llm.secrets import find_candidates, find_secrets, train_secret_filter
 from shelfwise.llm.surrogates import GIVEN, Surrogates, find_entities, replace_personal_data
@@ -73,6 +74,33 @@ def test_attention_learns_from_every_subword():
     assert model.learned(pairs, distances).score(line)[0].sum(dtype=float) > model.score(line)[0].sum(dtype=float)
 
 
+def test_subword_counts_travel_in_small_rows(spark):
+    rng = random.Random(6)
+    with open(RANKS) as lines:
+        ranks = lines.read().splitlines()[:SUBWORDS - 1]
+    texts = [sentence(rng, 30, LANGUAGES[i % 2]) for i in range(200)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(20)
+    survey = _survey(docs, spark.sparkContext.broadcast(ranks)).cache()
+    # A task gets up to 10,000 rows at once, however many tasks wrote them.
+    assert 10_000 * survey.agg(F.max(F.length("data"))).first()[0] < 32 << 20
+    line, _ = _line(*Speller(ranks).spell(next(text_slices([pa.record_batch({"text": texts})], "text")))[1:])
+    for apart, table in enumerate(_tables(survey, np.int64)[:2], 1):
+        expected = np.bincount(line[:-apart] * (SUBWORDS + 1) + line[apart:], minlength=(SUBWORDS + 1) ** 2).reshape(SUBWORDS + 1, -1)
+        assert np.array_equal(table.reshape(SUBWORDS + 1, -1)[:GAP, :GAP], expected[:GAP, :GAP])
+
+
+def test_profiles_of_many_short_texts_need_little_memory():
+    with open(RANKS) as lines:
+        spelled = Speller(lines.read().splitlines()[:SUBWORDS - 1]).spell(next(text_slices([pa.record_batch({"text": ["an oak", ""] * 5000})], "text")))[1:]
+    tracemalloc.start()
+    try:
+        profiles = _profiles(*spelled)
+        assert tracemalloc.get_traced_memory()[1] < 50 << 20
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(profiles[::2], profiles[0]) and np.allclose(profiles[1::2], profiles[1]) and not np.allclose(profiles[0], profiles[1])
+
+
 def test_spelled_words_have_a_chance_of_one_in_all():
     rng, letters = random.Random(4), "an"
     corpus = [" ".join("".join(rng.choices(letters, k=rng.randrange(1, 7))) for _ in range(30)) for _ in range(300)]
